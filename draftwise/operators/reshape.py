@@ -19,11 +19,16 @@ def sum_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
     Integer columns sum to bigint, ``fractional`` ones to double.
     """
+    return df.groupBy(*keys).agg(*sum_exprs(columns, fractional))
+
+
+def sum_exprs(columns: Sequence[str], fractional: Sequence[str] = ()) -> list[Column]:
+    """The aggregate expressions of ``sum_columns``, for use alongside other aggregates."""
     aggs = []
     for c in columns:
         kind = "double" if c in fractional else "bigint"
         aggs.append(F.coalesce(F.sum(F.col(c).cast(kind)), F.lit(0).cast(kind)).alias(c))
-    return df.groupBy(*keys).agg(*aggs)
+    return aggs
 
 
 def first_row_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
