@@ -98,15 +98,20 @@ def fit_standardizer(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def apply_standardizer(df: DataFrame, params: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """z-score each column with fitted parameters; a constant column gives 0."""
+def apply_standardizer(df: DataFrame, params, columns: Sequence[str]) -> DataFrame:
+    """z-score each column with fitted parameters; a constant column gives 0.
+
+    ``params`` is the single fitted row (two numbers per column), passed as
+    literals so the plan does not carry one subquery per column.
+    """
     out = []
     for c in df.columns:
         if c in columns:
-            mean = params.select(f"{c}_mean").scalar()
-            sd = params.select(f"{c}_sd").scalar()
-            z = F.when((sd.isNull()) | (sd == 0), F.lit(0.0)).otherwise((F.col(c) - mean) / sd)
-            out.append(z.alias(c))
+            mean, sd = params[f"{c}_mean"], params[f"{c}_sd"]
+            if sd is None or sd == 0 or mean is None:
+                out.append(F.lit(0.0).alias(c))
+            else:
+                out.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def sum_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
@@ -35,17 +36,30 @@ def first_row_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
                  columns: Sequence[str] | None = None, largest: bool = False) -> DataFrame:
     """One row per key: the row whose ``order`` values are smallest (or largest).
 
-    Written as ``min(struct(order..., row))`` per key, which aggregates partially
-    before the shuffle instead of sorting whole groups in one task. The order
-    must be total for a deterministic result (ties take the smallest row).
+    Written as ``min_by(row, struct(order..., rest...))`` per key, which
+    aggregates partially before the shuffle instead of sorting whole groups in
+    one task. Every orderable column joins the ordering after ``order``, so ties
+    resolve the same way on every run.
     """
     columns = [c for c in (columns or df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in columns])
-    pick = F.max(packed) if largest else F.min(packed)
+    orderable = [c for c in columns if not _has_map(df.schema[c].dataType)]
+    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in orderable])
+    row = F.struct(*[F.col(c) for c in columns])
+    pick = F.max_by(row, ordering) if largest else F.min_by(row, ordering)
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
+def _has_map(kind: T.DataType) -> bool:
+    if isinstance(kind, T.MapType):
+        return True
+    if isinstance(kind, T.ArrayType):
+        return _has_map(kind.elementType)
+    if isinstance(kind, T.StructType):
+        return any(_has_map(f.dataType) for f in kind.fields)
+    return False
+
+
 def pivot_to_map(df: DataFrame, key: str, name: Column, value: str, map_name: str = "stats") -> DataFrame:
     """Long (key, name, value) rows to one row per key with ``{name: max value}``.
 
