@@ -330,3 +330,36 @@ WHERE g.player_code <> 999
   AND NOT EXISTS (SELECT 1 FROM rosters r WHERE r.player_code = g.player_code AND r.year = g.year)
 GROUP BY 1, 2
 """
+
+
+_LATEST_ROSTER_SQL = """
+ranked AS (SELECT *, CASE class WHEN 'FR' THEN 1 WHEN 'SO' THEN 2 WHEN 'JR' THEN 3 WHEN 'SR' THEN 4 ELSE 0 END AS rk
+           FROM rosters),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_code ORDER BY rk DESC, year DESC) AS rn
+                          FROM ranked) WHERE rn = 1),
+demographics AS (
+  SELECT l.player_code, l.first_name, l.last_name, l.class, l.position, l.height, l.weight, l.home_town, l.home_state,
+         l.home_country, l.last_school, l.year, t.name AS team_name, c.name AS conference
+  FROM latest l LEFT JOIN teams t ON t.team_code = l.team_code
+  LEFT JOIN conferences c ON c.conference_code = t.conference_code)
+"""
+
+ROSTER_LATEST_DEMOGRAPHICS_SQL = f"WITH {_LATEST_ROSTER_SQL} SELECT * FROM demographics"
+
+_PROFILES_SQL = f"""
+{_LATEST_ROSTER_SQL},
+careers AS ({CAREER_STAT_FOLD_SQL}),
+profiles AS (
+  SELECT d.player_code, first_name, last_name, class, position, height, weight, home_town, home_state, home_country,
+         last_school, team_name, conference, d.year AS roster_year, c.year AS last_season,
+         {', '.join(f'c.{s}' for s in STAT_COLUMNS)}
+  FROM demographics d JOIN careers c ON c.player_code = d.player_code)
+"""
+
+CAREER_PROFILE_BUILD_SQL = f"WITH {_PROFILES_SQL} SELECT * FROM profiles"
+
+HOME_STATE_TALENT_MAP_SQL = f"""
+WITH {_PROFILES_SQL}
+SELECT home_state, count(*) AS players, avg(rush_yard) AS mean_rush_yard, avg(rec_yards) AS mean_rec_yards
+FROM profiles GROUP BY home_state
+"""
