@@ -8,7 +8,6 @@ late; these jobs resolve, check and summarise them.
 from __future__ import annotations
 
 import functools
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +16,18 @@ from draftwise.functions.columns import game_date, team_of_game
 from draftwise.operators.reshape import sum_exprs
 from draftwise.session import fresh_folder, workspace
 from draftwise.sources import store, tables
+from draftwise.sources.files import normalize_columns
 from draftwise.sources.tables import FRACTIONAL_STATS, GAME_LINE_COLUMNS, STAT_COLUMNS
 
 LINE_KEY = ["player_code", "game_code"]
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case column names with white space, '/' and '-' turned into '_'; collisions are refused."""
-    names = [re.sub(r"[\s/\-]", "_", c.strip().lower()) for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"normalised column names collide: {names}")
-    return df.toDF(*names)
-
-
 def ingest_game_lines(lines: DataFrame, target: str) -> str:
     """Write game lines, values unchanged, as a table partitioned by season.
 
     Fails without writing anything when ``target`` already exists.
     """
-    return store.write_new(normalize_column_names(lines), target, partition_by=["year"])
+    return store.write_new(normalize_columns(lines), target, partition_by=["year"])
 
 
 def read_ingested_lines(spark: SparkSession, target: str, schema) -> DataFrame:
