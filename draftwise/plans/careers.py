@@ -48,12 +48,11 @@ def career_totals(lines: DataFrame) -> DataFrame:
                                             *sum_exprs(STAT_COLUMNS, FRACTIONAL_STATS))
 
 
-def _fold(state: DataFrame | None, season: DataFrame, year: int) -> DataFrame:
-    delta = sum_columns(season, ["player_code"], STAT_COLUMNS, FRACTIONAL_STATS).withColumn("year", F.lit(year))
-    delta = delta.select("player_code", "year", *STAT_COLUMNS)
+def _fold(state: DataFrame | None, season: DataFrame) -> DataFrame:
+    """Add one season's per-player totals to the stored totals; year becomes the latest season seen."""
     if state is None:
-        return delta
-    merged = state.unionByName(delta)
+        return season.select("player_code", "year", *STAT_COLUMNS)
+    merged = state.unionByName(season.select("player_code", "year", *STAT_COLUMNS))
     aggs = [F.max("year").alias("year")]
     aggs += [F.sum(c).alias(c) for c in STAT_COLUMNS]
     return merged.groupBy("player_code").agg(*aggs).select("player_code", "year", *STAT_COLUMNS)
@@ -70,25 +69,35 @@ def folded_seasons(spark: SparkSession, state_root: str) -> dict[int, str]:
     return done
 
 
+def _stored_season_totals(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
+    """Per (player, season) totals from one scan of the lines, stored by season for this run."""
+    path = f"{state_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}/season_totals"
+    store.write_new(season_totals(lines), path, partition_by=["year"])
+    return spark.read.parquet(path)
+
+
 def fold_careers(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """Fold season totals into stored career totals, one season at a time, in ascending order.
 
-    After each season the new totals are written to a new folder named after
-    the season (``season-YYYY-<attempt>``); the commit marker Spark writes on
-    success records that the season is folded. A rerun resumes after the
-    latest committed season, so a stop between or during folds never counts a
-    season twice. Each fold reads the previous totals back from storage, which
-    also keeps the plan short however many seasons there are.
+    Each run computes season totals in a single scan of the lines and stores
+    them partitioned by season, so each fold reads one season's partition
+    plus the previous totals. After each season the new totals are written to a new folder
+    named after the season (``season-YYYY-<attempt>``); the commit marker Spark
+    writes on success records that the season is folded. A rerun resumes
+    after the latest committed season, so a stop between or during folds never
+    counts a season twice. Reading each fold back from storage keeps the plan
+    short however many seasons there are.
     """
-    seasons = sorted(r["year"] for r in lines.select("year").distinct().collect())
     done = folded_seasons(spark, state_root)
     last = max(done) if done else None
     state = spark.read.parquet(done[last]) if last is not None else None
+    seasons_table = _stored_season_totals(spark, lines, state_root)
+    seasons = sorted(r["year"] for r in seasons_table.select("year").distinct().collect())
     for year in seasons:
         if last is not None and year <= last:
             continue
         path = f"{state_root.rstrip('/')}/season-{year:04d}-{uuid.uuid4().hex[:8]}"
-        store.write_new(_fold(state, lines.where(F.col("year") == year), year), path)
+        store.write_new(_fold(state, seasons_table.where(F.col("year") == year)), path)
         state = spark.read.parquet(path)
     if state is None:
         return career_totals(lines.where(F.lit(False)))

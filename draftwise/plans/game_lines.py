@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.columns import game_date, team_of_game
@@ -48,17 +48,19 @@ GAME_STATS_YEAR_INGEST_SQL = f"SELECT {', '.join(GAME_LINE_COLUMNS)} FROM game_s
 def resolve_current_lines(lines: DataFrame) -> DataFrame:
     """The latest delivered version of each (player_code, game_code) line.
 
-    Each statistic is ``max(struct(loaded_at, value))`` per key: the value of
-    the latest delivery, and among deliveries sharing that time the largest
-    non-null value (null sorts first inside the struct). The aggregation is
-    partial before the shuffle, so a key with many deliveries never sits whole
-    in one task. Older versions can be added in any order without changing the
-    result, which makes the rule safe to apply incrementally.
+    The deliveries with the greatest ``loaded_at`` per key are kept with a
+    ``rank() == 1`` filter, which Spark executes as a partial group limit in
+    each map task before the shuffle, so a key with many deliveries never sits
+    whole in one task. Among deliveries sharing that time each statistic takes
+    its largest non-null value (a hash aggregation on the same partitioning).
+    Adding older deliveries in any order changes nothing, so the rule can be
+    applied to batches and then to their union.
     """
-    aggs = [F.max(F.struct("loaded_at", c)).alias(c) for c in [*STAT_COLUMNS, "year"]]
-    resolved = lines.groupBy(*LINE_KEY).agg(F.max("loaded_at").alias("loaded_at"), *aggs)
-    return resolved.select(*LINE_KEY, *[F.col(f"{c}.{c}").alias(c) for c in [*STAT_COLUMNS, "year"]],
-                           "loaded_at")
+    latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("loaded_at"))
+    latest = lines.withColumn("_rank", F.rank().over(latest_first)).where(F.col("_rank") == 1)
+    resolved = latest.groupBy(*LINE_KEY).agg(*[F.max(c).alias(c) for c in [*STAT_COLUMNS, "year"]],
+                                             F.max("loaded_at").alias("loaded_at"))
+    return resolved.select(*GAME_LINE_COLUMNS)
 
 
 def game_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +83,23 @@ GAME_LINES_CURRENT_SQL = _current_sql("game_stats")
 def restatements(lines: DataFrame) -> DataFrame:
     """Lines delivered more than once with different values, with the rushing-yard change.
 
-    Versions are resolved as in ``resolve_current_lines``: the earliest
-    version's value is the largest non-null value among the earliest rows.
+    Distinct value tuples per key come from a hash ``distinct`` over the
+    value columns; deliveries are rolled up per (key, loaded_at) with their
+    rushing yards resolved as in ``resolve_current_lines`` (largest non-null),
+    then per key. Both sides aggregate partially before their shuffles and
+    meet in a join on the key.
     """
-    values = F.struct(*[F.col(c) for c in [*STAT_COLUMNS, "year"]])
-    ry = F.col("rush_yard")
-    per_key = lines.groupBy(*LINE_KEY).agg(
-        F.count_distinct(values).alias("_variants"),
-        F.count_distinct("loaded_at").alias("versions"),
-        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
-        F.max(F.struct("loaded_at", ry)).alias("_last"),
-        F.min(F.struct("loaded_at", ry.isNull().alias("missing"), (-ry).alias("neg"))).alias("_first"))
-    first_value = -F.col("_first.neg")
-    return per_key.where(F.col("_variants") >= 2).select(
+    variants = (lines.select(*LINE_KEY, *STAT_COLUMNS, "year").distinct()
+                .groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_variants"))
+                .where(F.col("_variants") >= 2))
+    deliveries = lines.groupBy(*LINE_KEY, "loaded_at").agg(F.max("rush_yard").alias("rush_yard"))
+    per_key = deliveries.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+        F.min_by("rush_yard", "loaded_at").alias("first_ry"), F.max_by("rush_yard", "loaded_at").alias("last_ry"))
+    return per_key.join(variants, on=LINE_KEY, how="left_semi").select(
         *LINE_KEY, "versions", "first_loaded", "last_loaded",
-        (F.col("_last.rush_yard").cast("bigint") - first_value.cast("bigint")).alias("rush_yard_change"))
+        (F.col("last_ry").cast("bigint") - F.col("first_ry").cast("bigint")).alias("rush_yard_change"))
 
 
 def restated_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
