@@ -174,20 +174,21 @@ MEASUREMENT_PAIRS = list(itertools.combinations(MEASUREMENTS, 2))
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every column pair over rows where both are present (NaN counts as missing).
 
-    All pairs are computed in a single aggregation pass; r is null below two
-    rows or when either side has no variance there.
+    All pairs are computed in a single aggregation pass from numerically
+    stable co-moments; r is null below two rows or when either side has no
+    variance there (no division by zero).
     """
     clean = df.select(*[nan_to_null(c).alias(c) for c in columns])
     aggs = []
     for a, b in itertools.combinations(columns, 2):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
         aggs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.count_if(both).alias("n"),
-                             F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias("r")).alias(f"{a}__{b}"))
+                             r.alias("r")).alias(f"{a}__{b}"))
     wide = clean.agg(*aggs)
     long = wide.unpivot([], [f"{a}__{b}" for a, b in itertools.combinations(columns, 2)], "pair", "p")
-    r = F.col("p.r")
-    return long.select("p.a", "p.b", "p.n",
-                       F.when((F.col("p.n") >= 2) & ~F.isnan(r), r).alias("r"))
+    return long.select("p.a", "p.b", "p.n", F.when(F.col("p.n") >= 2, F.col("p.r")).alias("r"))
 
 
 def combine_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def equal_width_histogram(values: DataFrame, bins: int = 8) -> DataFrame:
     joined = grid.join(counts, on="bin", how="left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     return joined.select(
         "bin", (lo + (F.col("bin") - 1) * width).alias("lower"), (lo + F.col("bin") * width).alias("upper"),
-        "rows", (F.col("rows") / (n * width)).alias("density")).where(n > 0)
+        "rows", F.try_divide(F.col("rows"), n * width).alias("density")).where(n > 0)
 
 
 def forty_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +286,8 @@ def gaussian_kde(values: DataFrame, start: float, stop: float, step: float) -> D
     scale = round(1 / step)
     grid = distinct.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     x = ((F.lit(round(start * scale)) + F.col("i")) / F.lit(float(scale)))
-    contrib = grid.select(x.alias("x"), (F.col("c") * F.exp(-0.5 * F.pow((x - F.col("v")) / h, 2))).alias("k"))
+    kernel = F.exp(-0.5 * F.pow(F.try_divide(x - F.col("v"), h), 2))
+    contrib = grid.select(x.alias("x"), (F.col("c") * kernel).alias("k"))
     return contrib.groupBy("x").agg(F.try_divide(F.sum("k"), n * h * math.sqrt(2 * math.pi)).alias("density"))
 
 

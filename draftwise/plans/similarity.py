@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from draftwise.functions.columns import height_to_inches, nan_to_null, normalize_name
 from draftwise.functions.positions import position_group
 from draftwise.operators.components import connected_components
+from draftwise.operators.features import apply_standardizer
 from draftwise.operators.neighbors import approx_knn, exact_knn, median_of_neighbors
 from draftwise.plans.combines import distinct_entries
 from draftwise.sources import tables
@@ -23,8 +24,7 @@ def standardized_measurements(combines: DataFrame) -> DataFrame:
     eligible = entries.na.drop(subset=["position_group", *MEASUREMENTS])
     params = eligible.agg(*[F.avg(m).alias(f"{m}_mean") for m in MEASUREMENTS],
                           *[F.stddev_samp(m).alias(f"{m}_sd") for m in MEASUREMENTS]).first()
-    return eligible.select("entry_id", "position_group", *[
-        ((F.col(m) - F.lit(params[f"{m}_mean"])) / F.lit(params[f"{m}_sd"])).alias(m) for m in MEASUREMENTS])
+    return apply_standardizer(eligible, params, MEASUREMENTS)
 
 
 def similar_prospect_comps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
