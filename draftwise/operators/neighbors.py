@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 from draftwise.operators.reshape import top_k_per_group
 from draftwise.session import checkpoint_root
 
-NEIGHBOR_SCHEMA = "id long, rank int, neighbor_id long, distance double"
-
-
 def _distance(dims: Sequence[str], left: str = "q_", right: str = "n_"):
     return F.sqrt(functools.reduce(lambda a, b: a + b,
                                    [F.pow(F.col(f"{left}{d}") - F.col(f"{right}{d}"), 2) for d in dims]))

@@ -48,19 +48,18 @@ GAME_STATS_YEAR_INGEST_SQL = f"SELECT {', '.join(GAME_LINE_COLUMNS)} FROM game_s
 def resolve_current_lines(lines: DataFrame) -> DataFrame:
     """The latest delivered version of each (player_code, game_code) line.
 
-    The deliveries with the greatest ``loaded_at`` per key are kept with a
-    ``rank() == 1`` filter, which Spark executes as a partial group limit in
-    each map task before the shuffle, so a key with many deliveries never sits
-    whole in one task. Among deliveries sharing that time each statistic takes
-    its largest non-null value (a hash aggregation on the same partitioning).
+    First every delivery (key, loaded_at) is rolled up -- each statistic its
+    largest non-null value -- with a hash aggregation that combines copies in
+    the map tasks, so even a pile of identical copies never reaches one task
+    whole. Then the latest delivery per key is kept with a ``row_number() == 1``
+    filter, which Spark runs as a partial group limit before the shuffle.
     Adding older deliveries in any order changes nothing, so the rule can be
     applied to batches and then to their union.
     """
+    per_delivery = lines.groupBy(*LINE_KEY, "loaded_at").agg(*[F.max(c).alias(c) for c in [*STAT_COLUMNS, "year"]])
     latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("loaded_at"))
-    latest = lines.withColumn("_rank", F.rank().over(latest_first)).where(F.col("_rank") == 1)
-    resolved = latest.groupBy(*LINE_KEY).agg(*[F.max(c).alias(c) for c in [*STAT_COLUMNS, "year"]],
-                                             F.max("loaded_at").alias("loaded_at"))
-    return resolved.select(*GAME_LINE_COLUMNS)
+    latest = per_delivery.withColumn("_latest", F.row_number().over(latest_first)).where(F.col("_latest") == 1)
+    return latest.select(*GAME_LINE_COLUMNS)
 
 
 def game_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,8 @@ WITH t AS (SELECT *, min(loaded_at) OVER k AS f, max(loaded_at) OVER k AS l FROM
 g AS (SELECT player_code, game_code,
              count(DISTINCT ({', '.join(STAT_COLUMNS)}, year)) AS variants,
              count(DISTINCT loaded_at) AS versions, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
-             max(rush_yard) FILTER (WHERE loaded_at = l) AS last_ry, max(rush_yard) FILTER (WHERE loaded_at = f) AS first_ry
+             max(rush_yard) FILTER (WHERE loaded_at = l) AS last_ry,
+             max(rush_yard) FILTER (WHERE loaded_at = f) AS first_ry
       FROM t GROUP BY 1, 2)
 SELECT player_code, game_code, versions, first_loaded, last_loaded, (last_ry - first_ry)::BIGINT AS rush_yard_change
 FROM g WHERE variants >= 2

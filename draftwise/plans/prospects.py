@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwise.functions.columns import (age_band, height_to_inches, nan_to_null, normalize_name,
-                                         prospect_key)
+from draftwise.functions.columns import age_band, height_to_inches, nan_to_null, prospect_key
 from draftwise.functions.positions import position_group, position_group_sql
 from draftwise.operators.features import apply_group_fill, fit_group_fill, quartile_tiers
 from draftwise.operators.reshape import first_row_by
@@ -63,24 +62,43 @@ def kept_combines(combines: DataFrame) -> DataFrame:
     return kept.unionByName(keyed.where(F.col("key").isNull()))
 
 
+def full_outer_on_key(left: DataFrame, right: DataFrame, key: str = "key") -> DataFrame:
+    """Full outer join of ``left`` with ``right`` (at most one row per non-null key) on ``key``.
+
+    Columns come back prefixed ``d_`` (left) and ``c_`` (right). Written as a
+    left join plus the right rows whose key the left lacks (an anti join
+    against the left's distinct keys), because adaptive execution can split a
+    skewed key of a left join but not of a full outer join. Null keys never
+    match, so their rows stay on their own side.
+    """
+    lcols = [F.col(c).alias(f"d_{c}") for c in left.columns]
+    rcols = [F.col(c).alias(f"c_{c}") for c in right.columns]
+    l_side = left.select(*lcols)
+    r_side = right.select(*rcols)
+    matched = l_side.join(r_side, F.col(f"d_{key}") == F.col(f"c_{key}"), "left")
+    left_keys = left.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    only_right = r_side.join(left_keys, F.col(f"c_{key}") == F.col("_k"), "left_anti")
+    return matched.unionByName(only_right, allowMissingColumns=True)
+
+
 def merge_prospects(drafts: DataFrame, combines: DataFrame, stats: DataFrame) -> DataFrame:
     """The merged prospect table: every draft row plus unmatched combine results, with their stats map."""
-    d = keyed_drafts(drafts).withColumn("_drafted", F.lit(True)).alias("d")
-    c = kept_combines(combines).withColumn("_tested", F.lit(True)).alias("c")
-    joined = d.join(c, F.col("d.key") == F.col("c.key"), "full")
+    d = keyed_drafts(drafts).withColumn("_drafted", F.lit(True))
+    c = kept_combines(combines).withColumn("_tested", F.lit(True))
+    joined = full_outer_on_key(d, c)
     merged = joined.select(
-        F.coalesce("d.key", "c.key").alias("key"),
-        F.coalesce("d.year", "c.year").alias("year"),
-        F.coalesce("d.round", F.lit(8)).alias("round"),
-        F.coalesce("d.pick", F.lit(0)).alias("pick"),
-        F.coalesce("d.team", F.lit("Unknown")).alias("team"),
-        F.coalesce("d.player", "c.player").alias("player"),
-        F.coalesce("d.college", "c.college").alias("college"),
-        F.coalesce("d.pos", "c.pos").alias("pos"),
-        F.col("d.age").alias("age"),
-        F.when(F.col("c._tested"), 1).otherwise(0).alias("combine_participant"),
-        F.col("c.height").alias("height"),
-        *[nan_to_null(f"c.{m}").alias(m) for m in MEASUREMENTS],
+        F.coalesce("d_key", "c_key").alias("key"),
+        F.coalesce("d_year", "c_year").alias("year"),
+        F.coalesce("d_round", F.lit(8)).alias("round"),
+        F.coalesce("d_pick", F.lit(0)).alias("pick"),
+        F.coalesce("d_team", F.lit("Unknown")).alias("team"),
+        F.coalesce("d_player", "c_player").alias("player"),
+        F.coalesce("d_college", "c_college").alias("college"),
+        F.coalesce("d_pos", "c_pos").alias("pos"),
+        F.col("d_age").alias("age"),
+        F.when(F.col("c__tested"), 1).otherwise(0).alias("combine_participant"),
+        F.col("c_height").alias("height"),
+        *[nan_to_null(f"c_{m}").alias(m) for m in MEASUREMENTS],
     ).where(F.col("pos").isNotNull())
     pivot = pivot_college_stats(stats).select(F.col("url").alias("key"), "stats")
     with_stats = merged.join(pivot, on="key", how="left")
@@ -154,7 +172,8 @@ k AS (SELECT coalesce(d.key, c.key) AS key,
                   WHEN d.key IS NOT NULL THEN 'draft_only' ELSE 'combine_only' END AS source
       FROM d FULL OUTER JOIN c ON d.key = c.key),
 s AS (SELECT DISTINCT url FROM college_stats WHERE url IS NOT NULL),
-agg AS (SELECT source, count(*) AS keys, count(s.url) AS with_stats FROM k LEFT JOIN s ON k.key = s.url GROUP BY source),
+agg AS (SELECT source, count(*) AS keys, count(s.url) AS with_stats
+        FROM k LEFT JOIN s ON k.key = s.url GROUP BY source),
 classes AS (SELECT * FROM (VALUES ('draft_only'), ('combine_only'), ('both')) t(source))
 SELECT classes.source, coalesce(keys, 0) AS keys, coalesce(with_stats, 0) AS with_stats
 FROM classes LEFT JOIN agg ON classes.source = agg.source
@@ -311,7 +330,3 @@ g AS (SELECT key, count(*) AS tests, min(entry_id) AS first_id, max(entry_id) AS
 SELECT g.key, g.tests, g.first_id, g.last_id, l.forty - f.forty AS forty_change
 FROM g JOIN e f ON f.entry_id = g.first_id JOIN e l ON l.entry_id = g.last_id
 """
-
-
-def normalized_player_name(c="player"):
-    return normalize_name(c, collapse_spaces=True)

@@ -84,7 +84,8 @@ def season_totals_stream(lines: DataFrame, late_days: int = 30) -> DataFrame:
 SEASON_TOTAL_COLUMNS = ["lines", *STAT_COLUMNS]
 
 
-def run_season_totals(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_season_totals(spark: SparkSession, source: str, root: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-player season totals from the stream; each micro-batch logs the totals it changed."""
     checkpoint, target = f"{root}/checkpoint", f"{root}/table"
     totals = season_totals_stream(line_stream(spark, source, max_files_per_trigger))
@@ -100,7 +101,8 @@ def stream_season_totals_late_cutoff(spark: SparkSession, data_dir: str, root: s
     return run_season_totals(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
-def run_line_dedup(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_line_dedup(spark: SparkSession, source: str, root: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop repeated deliveries of identical lines; new distinct lines are appended to the clean table.
 
     The file sink commits each micro-batch exactly once through its metadata
@@ -121,7 +123,8 @@ def stream_game_line_dedup(spark: SparkSession, data_dir: str, root: str | None
     return run_line_dedup(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
-def run_current_upsert(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_current_upsert(spark: SparkSession, source: str, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each micro-batch's latest line versions into the current-lines table.
 
     A batch is first resolved on its own, then logged; the version rule
