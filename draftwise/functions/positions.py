@@ -108,7 +108,7 @@ def class_rank(c: ColumnLike) -> Column:
 
 
 def position_group_sql(column: str) -> str:
-    """The same draft-scheme lookup as a SQL CASE expression, for reference queries."""
+    """The same draft-scheme lookup as a SQL CASE expression, for SQL statements of job results."""
     arms = " ".join(
         f"WHEN {column} IN ({', '.join(repr(code) for code in codes)}) THEN '{group}'"
         for group, codes in POSITION_GROUPS.items()

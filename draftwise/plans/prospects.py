@@ -180,7 +180,7 @@ FROM classes LEFT JOIN agg ON classes.source = agg.source
 """
 
 # The merged prospect rows in DuckDB SQL, without the stats map; shared by the
-# reference queries of the jobs that start from the merge.
+# SQL statements of the jobs that start from the merge.
 MERGED_PROSPECTS_SQL = f"""
 d AS (SELECT {_KEY_SQL} AS key, year, round, pick, team, player, college, pos,
              CASE WHEN isnan(age) THEN NULL ELSE age END AS age FROM drafts),

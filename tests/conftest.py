@@ -89,5 +89,5 @@ def duck_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
 def assert_matches_sql(df, data_dir: str, sql: str):
     got = spark_rows(df)
     want = duck_rows(data_dir, sql, df.columns)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     assert got == want
