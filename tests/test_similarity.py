@@ -100,3 +100,14 @@ def test_identity_clusters_equal_union_find(spark, request, tables_fixture):
     comp = {i: find(i) for i in entries.entry_id}
     size = Counter(comp.values())
     assert got == {i: (c, size[c]) for i, c in comp.items()}
+
+
+def test_lsh_imputation_agrees_with_exact_on_most_cells(spark, sf001):
+    raw = {r[0]: tuple(r[4:]) for r in S.sized_entries(tables.combines(spark, sf001)).collect()}
+    exact = {r[0]: tuple(r[1:]) for r in S.knn_combine_imputation(spark, sf001).collect()}
+    approx = {r[0]: tuple(r[1:]) for r in S.knn_combine_imputation_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    imputed = [(a, b) for key in exact for a, b, seen in zip(exact[key], approx[key], raw[key])
+               if seen is None and a is not None]
+    same = sum(b is not None and math.isclose(a, b) for a, b in imputed)
+    assert imputed and same / len(imputed) >= 0.95
