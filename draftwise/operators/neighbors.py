@@ -69,7 +69,7 @@ def exact_knn(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str
     located = top_k_per_group(base, ["grp", *dims], [F.asc("id")], k + 1, rank_name="_loc").drop("_loc")
     located = located.checkpoint()
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=g)])
-    pending = base.join(F.broadcast(diam), on="grp")
+    pending = base.join(diam, on="grp")
     done: list[DataFrame] = []
     for _ in range(max_rounds):
         cells = [F.floor(F.col(d) / F.lit(r)).cast("long") for d in dims[:g]]

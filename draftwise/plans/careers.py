@@ -122,14 +122,15 @@ def latest_demographics(rosters: DataFrame, teams: DataFrame, conferences: DataF
 
     The pick is a per-player ``max(struct(rank, year, ...))``, aggregated
     partially before the shuffle. Teams and conferences are fixed dimensions
-    of at most a few hundred rows and are broadcast.
+    of at most a few hundred rows, broadcast once a count confirms it.
     """
     cols = ["team_code", "first_name", "last_name", "class", "position", "height", "weight", "home_town",
             "home_state", "home_country", "last_school", "year"]
     ranked = rosters.withColumn("_rank", class_rank("class"))
     kept = first_row_by(ranked, ["player_code"], [F.col("_rank"), F.col("year")], cols, largest=True)
-    team = F.broadcast(teams.select("team_code", F.col("name").alias("team_name"), "conference_code"))
-    conf = F.broadcast(conferences.select("conference_code", F.col("name").alias("conference")))
+    team = tables.small_dimension(
+        teams.select("team_code", F.col("name").alias("team_name"), "conference_code"))
+    conf = tables.small_dimension(conferences.select("conference_code", F.col("name").alias("conference")))
     return (kept.join(team, on="team_code", how="left").join(conf, on="conference_code", how="left")
             .select(*DEMOGRAPHIC_COLUMNS))
 
@@ -214,8 +215,8 @@ def conference_rushing_leaders(spark: SparkSession, data_dir: str, k: int = 3) -
     rush = season_totals(player_lines(tables.game_stats(spark, data_dir)), ["rush_yard"])
     team_of = (tables.rosters(spark, data_dir).groupBy("player_code", "year")
                .agg(F.max("team_code").alias("team_code")))
-    teams = F.broadcast(tables.teams(spark, data_dir).select("team_code", "conference_code"))
-    confs = F.broadcast(tables.conferences(spark, data_dir).select("conference_code",
+    teams = tables.small_dimension(tables.teams(spark, data_dir).select("team_code", "conference_code"))
+    confs = tables.small_dimension(tables.conferences(spark, data_dir).select("conference_code",
                                                                    F.col("name").alias("conference")))
     placed = rush.join(team_of, on=["player_code", "year"]).join(teams, on="team_code").join(confs, "conference_code")
     top = top_k_per_group(placed, ["conference", "year"], [F.desc("rush_yard"), F.asc("player_code")], k)
@@ -290,7 +291,7 @@ def teams_missing_conference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams with no conference, or one the conference table does not know."""
     teams = tables.teams(spark, data_dir)
     confs = tables.conferences(spark, data_dir).select("conference_code")
-    missing = teams.join(F.broadcast(confs), on="conference_code", how="left_anti")
+    missing = teams.join(tables.small_dimension(confs), on="conference_code", how="left_anti")
     return missing.select("team_code", "name", "conference_code",
                           F.when(F.col("conference_code").isNull(), "none").otherwise("unknown").alias("problem"))
 

@@ -191,7 +191,7 @@ def team_totals(lines: DataFrame, teams: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("lines"), *sum_exprs(measures, FRACTIONAL_STATS)))
     per_team = per_game.groupBy("team_code", "year").agg(
         F.count(F.lit(1)).alias("games"), F.sum("lines").alias("lines"), *[F.sum(m).alias(m) for m in measures])
-    names = F.broadcast(teams.select("team_code", F.col("name").alias("team_name")))
+    names = tables.small_dimension(teams.select("team_code", F.col("name").alias("team_name")))
     return per_team.join(names, on="team_code", how="left").select(
         "team_code", "year", "team_name", "games", "lines", *measures)
 

@@ -248,12 +248,13 @@ def draft_value_by_college_conference(spark: SparkSession, data_dir: str) -> Dat
     """Per conference of the college team a prospect's college names: prospects, share drafted, mean round.
 
     Teams and conferences are fixed dimensions of a few hundred rows at most, so
-    they are broadcast.
+    they are broadcast once a count confirms their size.
     """
     teams = tables.teams(spark, data_dir).select(F.col("name").alias("college"), "conference_code")
     confs = tables.conferences(spark, data_dir).select("conference_code", F.col("name").alias("conference"))
-    linked = (load_prospects(spark, data_dir).join(F.broadcast(teams), on="college", how="inner")
-              .join(F.broadcast(confs), on="conference_code", how="left"))
+    prospects = load_prospects(spark, data_dir)
+    linked = (prospects.join(tables.small_dimension(teams), on="college", how="inner")
+              .join(tables.small_dimension(confs), on="conference_code", how="left"))
     return linked.groupBy("conference").agg(
         F.count(F.lit(1)).alias("players"),
         F.avg(F.when(F.col("round") != 8, 1.0).otherwise(0.0)).alias("drafted_share"),

@@ -55,6 +55,21 @@ def normalize_game_lines(df: DataFrame) -> DataFrame:
     return df
 
 
+# Largest dimension broadcast to every task; a larger one is joined by shuffle.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count shows it has at most ``max_rows`` rows.
+
+    Teams and conferences are fixed-size dimensions; the count makes that a
+    checked fact at run time, and a larger table falls back to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drafts")
 
