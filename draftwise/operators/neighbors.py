@@ -23,6 +23,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,20 +48,47 @@ def _start_radius(points: DataFrame, dims: Sequence[str], k: int) -> tuple[float
     return max(radius, diameter * 1e-6, 1e-9), diameter
 
 
+def principal_axes(points: DataFrame, dims: Sequence[str]) -> np.ndarray:
+    """Orthonormal axes of ``dims`` ordered by decreasing variance (columns of the returned matrix).
+
+    The covariance matrix is one aggregation of pairwise co-moments; only the
+    d x d matrix reaches the driver.
+    """
+    pairs = [(i, j) for i in range(len(dims)) for j in range(i, len(dims))]
+    row = points.agg(*[F.covar_pop(dims[i], dims[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    cov = np.zeros((len(dims), len(dims)))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+    values, vectors = np.linalg.eigh(cov)
+    return vectors[:, np.argsort(values)[::-1]]
+
+
 def exact_knn(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str], k: int,
-              grid_dims: int | None = None, radius: float | None = None, max_rounds: int = 64) -> DataFrame:
+              grid_dims: int | None = None, radius: float | None = None, max_rounds: int = 64,
+              rotate: bool = True) -> DataFrame:
     """The k nearest other points of each point within its group, by Euclidean distance over ``dims``.
 
     Ties are broken by the smaller neighbour id. Returns ``id, rank, neighbor_id,
     distance`` (fewer than k rows for a point whose group is smaller than k+1).
-    Points must have non-null ``dims``. ``grid_dims`` of the dimensions (the
-    first ones) form the grid; the rest only enter the distance.
+    Points must have non-null ``dims``. The grid uses ``grid_dims`` coordinates;
+    with ``rotate`` and fewer grid dimensions than ``dims``, points are first
+    expressed in their principal axes (a rotation, so distances are unchanged)
+    and the grid takes the highest-variance ones, which prunes far more
+    candidates than raw coordinates do.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
     g = min(grid_dims or len(dims), len(dims))
     base = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("grp"),
-                         *[F.col(d).cast("double").alias(d) for d in dims]).checkpoint()
+                         *[F.col(d).cast("double").alias(d) for d in dims])
+    if rotate and g < len(dims):
+        axes = principal_axes(base, dims)
+        coords = [f"_pc{a}" for a in range(len(dims))]
+        base = base.select("id", "grp", *[
+            functools.reduce(lambda x, y: x + y, [F.col(d) * F.lit(float(axes[i, a])) for i, d in enumerate(dims)])
+            .alias(coords[a]) for a in range(len(dims))])
+        dims = coords
+    base = base.checkpoint()
     start, _ = _start_radius(base, dims, k)
     r = radius or start
     diam = base.groupBy("grp").agg(F.sqrt(functools.reduce(

@@ -75,7 +75,7 @@ def identity_clusters(combines: DataFrame) -> DataFrame:
     """Combine entries describing one person: linked by equal url, or equal normalised name and year."""
     entries = distinct_entries(combines)
     name = normalize_name("player", collapse_spaces=True)
-    name_year = F.when(name.isNotNull() & (name != "") & F.col("year").isNotNull(),
+    name_year = F.when(name.isNotNull() & F.col("year").isNotNull(),
                        F.concat_ws("|", name, F.col("year").cast("string")))
     components = connected_components(entries, "entry_id", [F.col("url"), name_year])
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

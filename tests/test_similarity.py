@@ -89,7 +89,7 @@ def test_identity_clusters_equal_union_find(spark, request, tables_fixture):
         if r.url is not None:
             keys.append(("url", r.url))
         name = None if r.player is None else re.sub(r"\s+", " ", r.player.lower().replace(".", "").strip(" ")).strip()
-        if name and r.year is not None and not pd.isna(r.year):
+        if name is not None and r.year is not None and not pd.isna(r.year):
             keys.append(("name", name, r.year))
         for key in keys:
             if key in first:
