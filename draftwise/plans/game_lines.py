@@ -155,12 +155,23 @@ def check_game_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
     return store.replace_table(checked, root, partition_by=["outcome"])
 
 
+def read_clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table: passing lines exactly as delivered (partition ``outcome=clean``)."""
+    stored = store.read_table(spark, root)
+    return stored.where(F.col("outcome") == "clean").select(*GAME_LINE_COLUMNS)
+
+
+def read_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table: failing lines with the names of the rules they broke."""
+    stored = store.read_table(spark, root)
+    return stored.where(F.col("outcome") == "quarantine").select(*GAME_LINE_COLUMNS, "reasons")
+
+
 def game_line_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine game lines that break basic counting rules; passing lines go to the clean table."""
     root = out or workspace(spark, "tables", "game_line_checks")
     check_game_lines(spark, tables.game_stats(spark, data_dir), root)
-    stored = store.read_table(spark, root)
-    return stored.where(F.col("outcome") == "quarantine").select(*GAME_LINE_COLUMNS, "reasons")
+    return read_quarantined_lines(spark, root)
 
 
 def _validation_sql() -> str:

@@ -6,7 +6,7 @@ from conftest import spark_rows
 from pyspark.sql import functions as F
 
 from draftwise.functions.columns import nan_to_null
-from draftwise.plans import combines, linkage, similarity
+from draftwise.plans import combines, game_lines, linkage, similarity
 from draftwise.sources import tables
 from draftwise.sources.tables import MEASUREMENTS
 
@@ -38,3 +38,14 @@ def test_linkage_keeps_every_entry_once(spark, odd):
     first = linkage.combine_roster_first_pass(spark, odd)
     assert first.count() == entries.count()
     assert first.where((F.col("matches") > 0) != F.col("player_code").isNotNull()).count() == 0
+
+
+def test_validation_splits_every_line_into_clean_or_quarantine(spark, odd, tmp_path):
+    root = str(tmp_path / "checks")
+    lines = tables.game_stats(spark, odd)
+    game_lines.check_game_lines(spark, lines, root)
+    clean = game_lines.read_clean_lines(spark, root)
+    quarantined = game_lines.read_quarantined_lines(spark, root)
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+    both = clean.unionByName(quarantined.drop("reasons"))
+    assert spark_rows(both) == spark_rows(lines.select(*tables.GAME_LINE_COLUMNS))
