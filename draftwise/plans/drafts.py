@@ -134,3 +134,17 @@ DRAFT_HISTORY_LOAD_SQL = """
 SELECT year, round, pick, team, player, college, pos, CASE WHEN isnan(age) THEN NULL ELSE age END AS age, url
 FROM drafts
 """
+
+
+def draft_url_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per draft year: picks, picks without a profile url, and their share (they fall back to name keys)."""
+    return (tables.drafts(spark, data_dir).groupBy("year")
+            .agg(F.count(F.lit(1)).alias("picks"), F.count_if(F.col("url").isNull()).alias("without_url"))
+            .withColumn("without_url_share", F.col("without_url") / F.col("picks")))
+
+
+DRAFT_URL_COVERAGE_SQL = """
+SELECT year, count(*) AS picks, count(*) FILTER (WHERE url IS NULL) AS without_url,
+       (count(*) FILTER (WHERE url IS NULL)) / count(*) AS without_url_share
+FROM drafts GROUP BY year
+"""

@@ -331,3 +331,16 @@ g AS (SELECT key, count(*) AS tests, min(entry_id) AS first_id, max(entry_id) AS
 SELECT g.key, g.tests, g.first_id, g.last_id, l.forty - f.forty AS forty_change
 FROM g JOIN e f ON f.entry_id = g.first_id JOIN e l ON l.entry_id = g.last_id
 """
+
+
+def prospect_round_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged prospects per draft round (8 = undrafted) with each round's share: the models' class balance."""
+    per_round = load_prospects(spark, data_dir).groupBy("round").agg(F.count(F.lit(1)).alias("prospects"))
+    total = per_round.select(F.sum("prospects")).scalar()
+    return per_round.select("round", "prospects", (F.col("prospects") / total).alias("share"))
+
+
+PROSPECT_ROUND_BALANCE_SQL = f"""
+WITH {MERGED_PROSPECTS_SQL}
+SELECT round, count(*) AS prospects, count(*) / sum(count(*)) OVER () AS share FROM merged GROUP BY round
+"""
