@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from conftest import spark_rows
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from draftwise.functions.columns import nan_to_null
+from draftwise.operators.split import class_quotas, stratified_split
 from draftwise.plans import combines, game_lines, linkage, similarity
 from draftwise.sources import tables
 from draftwise.sources.tables import MEASUREMENTS
@@ -49,3 +55,26 @@ def test_validation_splits_every_line_into_clean_or_quarantine(spark, odd, tmp_p
     assert quarantined.where(F.size("reasons") == 0).count() == 0
     both = clean.unionByName(quarantined.drop("reasons"))
     assert spark_rows(both) == spark_rows(lines.select(*tables.GAME_LINE_COLUMNS))
+
+
+def _expected_quotas(sizes: dict[int, int], fraction: Fraction) -> dict[int, int]:
+    total = math.ceil(sum(sizes.values()) * fraction)
+    base = {c: math.floor(n * fraction) for c, n in sizes.items()}
+    order = sorted(sizes, key=lambda c: (-(sizes[c] * fraction - base[c]), c))
+    for c in order[: total - sum(base.values())]:
+        base[c] += 1
+    return base
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.dictionaries(st.integers(1, 8), st.integers(1, 60), min_size=1, max_size=8),
+       fraction=st.sampled_from([0.35, 0.25, 0.5, 0.1]))
+def test_split_quotas_follow_largest_remainder(spark, sizes, fraction):
+    rows = [(f"k{c}-{i}", c) for c, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "key string, round int")
+    got = {r["round"]: r["quota"] for r in class_quotas(df, "round", fraction).collect()}
+    assert got == _expected_quotas(sizes, Fraction(str(fraction)))
+    split = stratified_split(df, "key", "round", fraction, 30)
+    per_class = split.where("is_test").groupBy("round").agg(F.count("*").alias("n"))
+    tested = {r["round"]: r["n"] for r in per_class.collect()}
+    assert {c: tested.get(c, 0) for c in sizes} == got
