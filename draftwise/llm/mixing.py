@@ -77,7 +77,9 @@ def _partial_round(units: DataFrame, sums: DataFrame, targets: DataFrame) -> Dat
     cuts = (units.join(ends, ["group", "block"]).withColumn("over", over).where("over >= 0")
             .groupBy("group").agg(F.min(F.struct("spot", "over", "block")).alias("end"))
             .select("group", F.col("end.block").alias("end_block"), F.col("end.spot").alias("cut"), F.col("end.over").alias("over")))
-    inside = (units.join(cuts, "group").where("block < end_block or block = end_block and spot <= cut")
+    # Joined by block as well, so the documents of one large source are spread.
+    inside = (units.join(sums.select("group", "block").join(cuts, "group"), ["group", "block"])
+              .where("block < end_block or block = end_block and spot <= cut")
               .groupBy("group").agg(F.min(F.struct(F.abs(F.col("words") - F.col("over")).alias("off"), "spot")).alias("best")))
     return (cuts.join(inside, "group")
             .select("group", "end_block", "cut", F.when(F.col("best.off") < F.col("over"), F.col("best.spot")).alias("drop")))
