@@ -34,26 +34,33 @@ This project is licensed under the terms of the MIT license.
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 SPDX-License-Identifier: MIT""",
-    "BSD": """Licensed under the BSD License. This software is released under the 3-clause BSD license.
+    "BSD": """Licensed under the BSD License.
+This software is released under the 3-clause BSD license.
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
 SPDX-License-Identifier: BSD-3-Clause""",
     "GPL": """This work is licensed under the GNU General Public License, version 3.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
 You should have received a copy of the GNU General Public License along with this program.
-Released under the GPL. SPDX-License-Identifier: GPL-3.0-or-later""",
+Released under the GPL.
+SPDX-License-Identifier: GPL-3.0-or-later""",
     "LGPL": """This library is licensed under the GNU Lesser General Public License, version 2.1.
 under the terms of the GNU Lesser General Public License as published by the Free Software Foundation
 SPDX-License-Identifier: LGPL-2.1-or-later""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-Licensed under the Mozilla Public License, version 2.0. SPDX-License-Identifier: MPL-2.0""",
+Licensed under the Mozilla Public License, version 2.0.
+SPDX-License-Identifier: MPL-2.0""",
     "CC-BY": """This work is licensed under a Creative Commons Attribution 4.0 International License.
-Licensed under CC BY 4.0. Text is available under the Creative Commons Attribution License.""",
+Licensed under CC BY 4.0.
+Text is available under the Creative Commons Attribution License.""",
     "CC-BY-SA": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.
-Licensed under CC BY-SA 4.0. Text is available under the Creative Commons Attribution-ShareAlike License.""",
+Licensed under CC BY-SA 4.0.
+Text is available under the Creative Commons Attribution-ShareAlike License.""",
     "CC-BY-NC": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.
-Licensed under CC BY-NC 4.0. Licensed under CC BY-NC-SA 4.0.""",
-    "CC0": """To the extent possible under law, the author has waived all copyright and related rights to this work. CC0 1.0 Universal.
+Licensed under CC BY-NC 4.0.
+Licensed under CC BY-NC-SA 4.0.""",
+    "CC0": """To the extent possible under law, the author has waived all copyright and related rights to this work.
+CC0 1.0 Universal.
 This is free and unencumbered software released into the public domain.""",
 }
 # Sentences that speak of such things without licensing the text.
@@ -89,8 +96,8 @@ TEMPLATE_GRAMS = {family: [grams(line) for line in lines.split("\n")] for family
 
 
 def resembles(own: set[str], family: str) -> bool:
-    """Whether a paragraph shares most of the shorter side's word pairs and triples, three at least, with a template."""
-    return any(len(own & known) >= max(3, min(len(own), len(known)) / 2) for known in TEMPLATE_GRAMS[family])
+    """Whether a paragraph shares half of the shorter side's word pairs and triples with a template, and three unless it has fewer."""
+    return any(len(own & known) >= max(min(3, len(known)), min(len(own), len(known)) / 2) for known in TEMPLATE_GRAMS[family])
 
 
 def _rows(model_features: dict[str, int], found: list[set[str]]) -> np.ndarray:
@@ -116,14 +123,14 @@ def train_licenses(ordinary: list[str], seed: int = 7) -> LicenseModel:
     pick.shuffle(examples)
     rows, labels = _rows(features, [own for own, _ in examples]), np.array([label for _, label in examples])
     half = len(rows) // 2
-    weights = fit_softmax(rows[:half], np.eye(len(FAMILIES) + 1)[labels[:half]], penalty=1e-4, steps=400)
+    weights = fit_softmax(rows[:half], np.eye(len(FAMILIES) + 1)[labels[:half]], penalty=1e-5, steps=2000)
     held_out = softmax(rows[half:] @ weights)[:, :-1].max(axis=1)[labels[half:] == len(FAMILIES)]
     return LicenseModel(features, weights, max(0.5, np.quantile(held_out, 0.999) if len(held_out) else 0.5))
 
 
 def find_licenses(text: str | None, model: LicenseModel) -> list[tuple[int, int, str, float]]:
     """``(start, end, family, probability)`` of each line that is a licence notice; null and empty texts have none."""
-    lines = [(start, line, own) for start, line in paragraphs(text) if len(own := grams(line) & model.features.keys()) >= 3]
+    lines = [(start, line, own) for start, line in paragraphs(text) if (own := grams(line) & model.features.keys())]
     if not lines:
         return []
     found = []

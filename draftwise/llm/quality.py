@@ -36,18 +36,20 @@ class Traits(NamedTuple):
     words: int
     different: int
     repeats: int  # words equal to the one before
+    pairs: int  # different pairs of neighbouring words
+    commonest: int  # how often the commonest word occurs
     shapes: Counter
 
 
 def traits(text: str | None) -> Traits:
     """Counts over the whole text; null counts as empty."""
-    seen, shapes, count, repeats = set(), Counter(), 0, 0
+    seen, pairs, shapes, repeats = Counter(), set(), Counter(), 0
     for words in word_runs((text or "").encode("utf-8", "surrogatepass")):
         shapes.update(RUN.sub(rb"\1", b" ".join(words).translate(SHAPE)).split())
         seen.update(words)
-        count += len(words)
+        pairs.update(zip(words, words[1:]))
         repeats += sum(map(eq, words, words[1:]))
-    return Traits(count, len(seen), repeats, shapes)
+    return Traits(seen.total(), len(seen), repeats, len(pairs), max(seen.values(), default=0), shapes)
 
 
 def _share(found: Traits, kind) -> float:
@@ -64,6 +66,8 @@ def votes(found: Traits) -> str:
         (_share(found, lambda s: s.translate(None, b"aA0.,;:!?()'\"-") != b""), 0.03, 0.15),  # signs that prose lacks
         (found.repeats / max(1, found.words), 0.02, 0.15),                                 # said twice
         (1 - found.different / max(1, found.words) if 20 <= found.words <= 2000 else 0.75, 0.7, 0.85),  # few different words
+        (1 - found.pairs / max(1, found.words), 0.4, 0.6),                                 # few different pairs
+        (found.commonest / max(1, found.words) if found.words >= 50 else 0.2, 0.15, 0.25),  # one word all over
         (1 - _share(found, lambda s: s[-1:] in b".,;:?" and s[:-1].isalpha()), 0.97, 0.995),  # no sentences
     )
     return "".join("0" if found.words < 10 else "+" if value <= sound else "-" if value >= poor else "0" for value, sound, poor in measures)

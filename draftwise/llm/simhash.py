@@ -89,10 +89,11 @@ def near_codes(codes: DataFrame, column: str, max_distance: int = 4, tasks: int
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, seed: int = 42,
                     max_distance: int = 4) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``code`` (fingerprint) and ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash``, ``code`` (fingerprint), ``component`` and ``component_id``.
 
     ``component_id`` is the smallest id in the document's group. Null ids are
-    ignored there; a group with no id at all has a null one. Null and empty
+    ignored there; a group with no id at all has a null one. ``component`` is
+    the group's smallest fingerprint and tells groups apart. Null and empty
     texts have fingerprint 0 and are grouped like others. ``text_hash`` tells
     rows apart that share an id. Other columns are not read.
     """
@@ -104,8 +105,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(groups.withColumnRenamed("id", "code"), "code", "left")
              .select("code", "first", F.coalesce("component", "code").alias("component")))
     smallest = codes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = codes.join(smallest, "component").select("code", "component_id")
-    return marked.join(named, "code").select("doc_id", "text_hash", "code", "component_id")
+    named = codes.join(smallest, "component").select("code", "component", "component_id")
+    return marked.join(named, "code").select("doc_id", "text_hash", "code", "component", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, null last.
+
+    Rows with that id and the same text are one document, so repeated rows go
+    as well. Takes the options of ``near_duplicates``; keeps all columns.
+    """
+    found = near_duplicates(docs, id_col, text_col, **options)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = found.groupBy("component").agg(F.min(order).alias("kept")).select(F.struct("kept.doc_id", "kept.text_hash").alias("_document"))
+    document = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    return (docs.withColumn("_document", document).join(kept, "_document", "left_semi")
+            .dropDuplicates(["_document"]).drop("_document"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
