@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.near_pairs import group_roots
-from draftwise.llm.vectors import sample_vectors, stack, usable
+from draftwise.llm.samples import sample_rows
+from draftwise.llm.vectors import stack, usable
 from draftwise.operators.components import edge_components
 from draftwise.session import checkpoint_root
 from draftwise.sources.tables import table_path
@@ -93,7 +94,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     valid = rows.where(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     distinct = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    known = sample_vectors(distinct, "id", "vector", sample)
+    known = sample_rows(distinct.select("id", "vector"), "id", sample)
     if known.empty:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     known = stack(known["vector"])

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.linear import fit_softmax, softmax
+from draftwise.llm.samples import sample_rows
 from draftwise.sources.tables import table_path
 
 # Common notices and telling clauses of each family, one to a line.
@@ -153,9 +154,9 @@ def license_notices(text: Column, model: LicenseModel) -> Column:
 
 def corpus_paragraphs(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", texts: int = 1_000, longest: int = 20_000) -> list[str]:
     """Paragraphs of at most ``texts`` documents of at most ``longest`` characters, chosen by a hash of the id."""
-    chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
-              .orderBy(F.xxhash64("id"), "id").limit(texts).select("text").collect())
-    return [line for row in chosen for _, line in list(paragraphs(row.text))[:5]]
+    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
+    chosen = sample_rows(short, "id", texts, among=docs.select(F.col(id_col).alias("id")))["text"]
+    return [line for text in chosen for _, line in list(paragraphs(text))[:5]]
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftwise.llm.vectors import sample_vectors, stack, usable
+from draftwise.llm.samples import sample_rows
+from draftwise.llm.vectors import stack, usable
 from draftwise.sources.tables import table_path
 
 # Rows of either side in one block of comparisons.
@@ -131,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         return rows.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
 
     spark, rows, asked = vectors.sparkSession, usable_rows(vectors), usable_rows(queries)
-    known = sample_vectors(rows, "id", "vector", sample)
+    known = sample_rows(rows, "id", sample)
     if known.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = int(known["vector"].str.len().mode()[0])

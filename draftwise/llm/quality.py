@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.linear import fit_softmax, softmax
+from draftwise.llm.samples import sample_rows
 from draftwise.llm.text import word_runs
 from draftwise.sources.tables import table_path
 
@@ -119,9 +120,8 @@ def train_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if patterns.empty:
         return np.zeros(FEATURES + 3)
     belief = dict(zip(patterns["votes"], agreement(list(patterns["votes"]), patterns["count"].to_numpy())))
-    chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
-              .orderBy(F.xxhash64("id"), "id").limit(texts).select("text").collect())
-    found = [traits(row.text) for row in chosen]
+    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
+    found = [traits(text) for text in sample_rows(short, "id", texts, among=docs.select(F.col(id_col).alias("id")))["text"]]
     # A pattern can be rarer than the grouping saw only if texts change between the two reads; it then counts as undecided.
     sound = np.array([belief.get(votes(f), 0.5) for f in found])
     if not found:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.linear import fit_softmax, softmax
+from draftwise.llm.samples import sample_rows
 from draftwise.llm.text import word_runs
 from draftwise.sources.tables import table_path
 
@@ -121,9 +122,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3_000, longe
     share = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     if not share or share == 1:
         return None
-    usable = docs.where(F.length("text").between(1, longest)).select("doc_id", "text").join(known, "doc_id")
-    chosen = [[row.text for row in usable.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts).select("text").collect()]
-              for kind in ("toxic = 1", "toxic = 0")]
+    usable = docs.where(F.length("text").between(1, longest)).select("doc_id", "text")
+    chosen = [list(sample_rows(usable, "doc_id", texts, among=known.where(kind))["text"]) for kind in ("toxic = 1", "toxic = 0")]
     return fit_toxicity(*chosen, share)
 
 

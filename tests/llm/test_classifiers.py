@@ -23,7 +23,7 @@ SPOIL = {"repeated": lambda t: " ".join(w for w in t.split()[:20] for _ in range
 def test_quality_without_labels(spark):
     pick = random.Random(5)
     rows = [(i, "sound", prose(pick, pick.randrange(30, 300))) for i in range(600)]
-    rows += [(1000 + i, kind, spoil(prose(pick, 200))) for i in range(30) for kind, spoil in SPOIL.items()]
+    rows += [(1000 + 30 * k + i, kind, spoil(prose(pick, 200))) for i in range(30) for k, (kind, spoil) in enumerate(SPOIL.items())]
     rows += [(2000, "odd", None), (2001, "odd", ""), (2002, "odd", "x" * 300_000)]
     docs = spark.createDataFrame(rows, "doc_id int, kind string, text string")
     found = docs.select("kind", quality.quality(F.col("text"), quality.train_quality(docs)).alias("s")).toPandas()
