@@ -41,7 +41,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document in place of its text."""
-    return (encode_texts(docs).select("doc_id", "lang", "source", "ids")
+    return (encode_texts(docs.select("doc_id", "lang", "source", "text"), keep_text=False)
             .withColumn("n_tokens", F.size("ids").cast("long")))
 
 

@@ -17,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from draftwise.sources.tables import table_path
 
@@ -70,18 +72,27 @@ def _ranks(spark: SparkSession, rank_file: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", rank_file: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", rank_file: str | None = None,
+                 keep_text: bool = True, rows: int = 200) -> DataFrame:
     """``docs`` with ``ids_col`` (array of int) in place of any column of that name; null texts give an empty array.
 
-    ``rank_file`` is a path on the driver and defaults to the 50k ranks in the folder ``TOKENIZER_DIR``.
+    ``rank_file`` is a path on the driver and defaults to the 50k ranks in the
+    folder ``TOKENIZER_DIR``. Results leave the worker every ``rows`` rows.
     """
     ranks = _ranks(docs.sparkSession, rank_file)
+    kept = [c for c in docs.columns if c != ids_col and (keep_text or c != text_col)]
+    schema = T.StructType([docs.schema[c] for c in kept]).add(ids_col, T.ArrayType(T.IntegerType()))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(ranks.value)
-        return pd.Series([encode(coder, text).view("<i4") for text in texts], dtype=object)
-    return docs.withColumn(ids_col, ids(text_col))
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                ids = [encode(coder, text.as_py()) for text in part.column(text_col)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view("<i4")))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), lists], names=[*kept, ids_col])
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode_ids(docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded", rank_file: str | None = None) -> DataFrame:
