@@ -17,11 +17,16 @@ def nan_to_null(c: ColumnLike) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def strip(c: ColumnLike) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def normalize_name(c: ColumnLike, collapse_spaces: bool = False) -> Column:
     """Lower case, dots removed, outer white space trimmed (optionally inner runs collapsed)."""
-    out = F.trim(F.replace(F.lower(_col(c)), F.lit("."), F.lit("")))
+    out = strip(F.replace(F.lower(_col(c)), F.lit("."), F.lit("")))
     if collapse_spaces:
-        out = F.trim(F.regexp_replace(out, r"\s+", " "))
+        out = F.regexp_replace(out, r"\s+", " ")
     return out
 
 
@@ -35,12 +40,12 @@ HEIGHT_PATTERN = r"^([0-9]+)-([0-9]+)$"
 
 def height_is_wellformed(c: ColumnLike) -> Column:
     """True for ``F-I`` text (two digit runs around one hyphen, outer white space ignored)."""
-    return F.trim(_col(c)).rlike(HEIGHT_PATTERN)
+    return strip(c).rlike(HEIGHT_PATTERN)
 
 
 def height_to_inches(c: ColumnLike) -> Column:
     """``"F-I"`` gives 12*F + I as an int; malformed text and null give null. No range check."""
-    text = F.trim(_col(c))
+    text = strip(c)
     feet = F.regexp_extract(text, HEIGHT_PATTERN, 1).try_cast("long")
     inches = F.regexp_extract(text, HEIGHT_PATTERN, 2).try_cast("long")
     total = F.try_add(F.try_multiply(feet, F.lit(12)), inches)

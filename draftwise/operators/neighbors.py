@@ -112,7 +112,8 @@ def exact_knn(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str
         pairs = (queries.join(data, on=["grp", *[f"_c{i}" for i in range(g)]])
                  .where(F.col("neighbor_id") != F.col("id"))
                  .select("id", "diam", "neighbor_id", _distance(dims).alias("distance"))
-                 .where(F.col("distance") <= F.lit(r * (1 - 1e-9))))
+                 # A group no wider than the radius is seen whole, so its farthest pairs count as well.
+                 .where((F.col("diam") <= F.lit(r)) | (F.col("distance") <= F.lit(r * (1 - 1e-9)))))
         w = Window.partitionBy("id")
         ranked = (pairs.withColumn("_found", F.count(F.lit(1)).over(w))
                   .withColumn("rank", F.row_number().over(w.orderBy("distance", "neighbor_id"))))

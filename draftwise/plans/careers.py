@@ -330,8 +330,8 @@ def orphan_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player game lines with no roster row for that player and season, counted per (player, season)."""
     lines = player_lines(tables.game_stats(spark, data_dir)).select("player_code", "year")
     listed = tables.rosters(spark, data_dir).select("player_code", "year").distinct()
-    return (lines.join(listed, on=["player_code", "year"], how="left_anti")
-            .groupBy("player_code", "year").agg(F.count(F.lit(1)).alias("lines")))
+    counted = lines.groupBy("player_code", "year").agg(F.count(F.lit(1)).alias("lines"))
+    return counted.join(listed, on=["player_code", "year"], how="left_anti")
 
 
 ORPHAN_GAME_LINES_SQL = """

@@ -90,3 +90,9 @@ def test_rare_category_labels(spark):
     assert {r["label"]: r["n"] for r in out.collect()} == {"a": 40, "Mid-sized School": 15, "Small School": 25}
     equal = spark.createDataFrame([("a", 3), ("b", 3)], "college string, n long")
     assert {r["label"] for r in rare_category_labels(equal, "college", "n", "label").collect()} == {"Small School"}
+
+
+def test_outer_white_space_of_any_kind_is_ignored(spark):
+    row = spark.createDataFrame([("\t6-2 \n", "\tAl B.\r\n")], "h string, n string").select(
+        height_to_inches("h").alias("h"), normalize_name("n").alias("n")).first()
+    assert (row.h, row.n) == (74, "al b")

@@ -111,3 +111,11 @@ def test_lsh_imputation_agrees_with_exact_on_most_cells(spark, sf001):
                if seen is None and a is not None]
     same = sum(b is not None and math.isclose(a, b) for a, b in imputed)
     assert imputed and same / len(imputed) >= 0.95
+
+
+def test_neighbours_are_complete_when_a_group_is_as_wide_as_the_radius(spark):
+    rows = [(1, "a", 0.0, 0.0), (2, "a", 4.0, 0.0), (3, "a", 0.0, 4.0), (4, "a", 4.0, 4.0), (5, "b", 0.0, 0.0), (6, "b", 4.0, 4.0)]
+    points = spark.createDataFrame(rows, "id long, grp string, x double, y double")
+    for radius in (None, 32 ** 0.5):
+        found = exact_knn(points, "id", "grp", ["x", "y"], 5, radius=radius).groupBy("id").count().collect()
+        assert {r["id"]: r["count"] for r in found} == {1: 3, 2: 3, 3: 3, 4: 3, 5: 1, 6: 1}

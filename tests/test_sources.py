@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import assert_matches_sql, spark_rows
+from table_checks import assert_matches_sql, spark_rows
 from pyspark.sql import functions as F
 
 from draftwise.operators import clean
@@ -97,3 +97,14 @@ def test_cleaning_operators(spark):
     assert sorted(tuple(r) for r in patched.collect()) == [(1, None, "x", "7"), (2, 3, "new", "x")]
     with pytest.raises(ValueError):
         clean.rename_columns(df, {"a": "b"})
+
+
+def test_csv_refuses_other_headers_bad_cells_and_paths_without_a_season(spark, tmp_path):
+    (tmp_path / "stats_2005.csv").write_text("b,a\n1,2\n")
+    (tmp_path / "stats_2006.csv").write_text("a,b\n1,x\n")
+    (tmp_path / "stats.csv").write_text("a,b\n1,2\n")
+    for name in ("stats_2005", "stats_2006"):
+        with pytest.raises(Exception, match="CSV|MALFORMED|FAILED_READ"):
+            files.read_csv(spark, str(tmp_path / f"{name}.csv"), "a int, b int").collect()
+    with pytest.raises(Exception, match="no season"):
+        files.read_yearly_csv(spark, str(tmp_path / "stats.csv"), "a int, b int").collect()

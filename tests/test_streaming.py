@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
 from draftwise.plans.game_lines import GAME_LINES_CURRENT_SQL
