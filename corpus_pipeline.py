@@ -36,7 +36,8 @@ def masked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the target mix of sources, in random order; a document may come up to three times or not at all."""
-    return mix(docs.withColumn("_size", word_count(F.col("text"))), "_size").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mix(whole, "size").select("document.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -132,11 +132,15 @@ def mix_plan(docs: DataFrame, size: str, source: str = "source", key: str = "doc
 def mix(docs: DataFrame, size: str, key: str = "doc_id", seed: int = 17, **options) -> DataFrame:
     """The mix itself: ``docs`` repeated or left out as planned, with ``shard``, in random order within each shard.
 
-    Takes the options of ``mix_plan``. A shard is written by one task, so choose ``shards`` to make them fit a file.
+    Takes the options of ``mix_plan``. A shard's random order is cut into 64
+    runs that are written side by side, so a shard may be larger than a task.
     """
-    planned = mix_plan(docs, size, key=key, seed=seed, **options).drop("source_size", "target", "shard")
-    taken = planned.select(*(c for c in planned.columns if c != "mix_shards"), F.posexplode("mix_shards").alias("_time", "shard"))
-    return taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), key, "_time")).drop("_time")
+    planned = mix_plan(docs, size, key=key, seed=seed, **options)
+    own = F.struct(*(c for c in planned.columns if c not in ("source_size", "target", "shard", "mix_shards")))
+    taken = planned.select(own.alias("row"), F.col(key).alias("key"), F.posexplode("mix_shards").alias("time", "shard"))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "time"), 1)
+    return (taken.withColumn("order", order).repartition("shard", F.shiftright("order", 57))
+            .sortWithinPartitions("shard", "order").select("row.*", "shard"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

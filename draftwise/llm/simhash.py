@@ -119,8 +119,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     kept = found.groupBy("component").agg(F.min(order).alias("kept")).select(F.struct("kept.doc_id", "kept.text_hash").alias("_document"))
     document = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
-    return (docs.withColumn("_document", document).join(kept, "_document", "left_semi")
-            .dropDuplicates(["_document"]).drop("_document"))
+    return (docs.select(F.struct("*").alias("row"), document.alias("_document")).join(kept, "_document", "left_semi")
+            .dropDuplicates(["_document"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import different_documents, mixed_documents
 from draftwise.llm.mixing import mix, mix_plan, source_targets, split_quotas, word_count
 
 
@@ -69,3 +70,11 @@ def test_empty_table_and_words(spark, docs):
     assert mix_plan(docs.limit(0), "size").count() == 0 and mix(docs.limit(0), "size").count() == 0
     rows = spark.createDataFrame([(" a\tb\x0bc d ",), ("",), (None,), (" \n",)], "t string").select(word_count(F.col("t")).alias("n"))
     assert [r.n for r in rows.collect()] == [3, 0, 0, 0]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, docs):
+    named = docs.withColumnsRenamed({"row": "target", "block": "shard"}).withColumn("_document", F.lit("own"))
+    for stage in (different_documents, mixed_documents):
+        found = stage(spark, named, "")
+        assert found.columns == named.columns and found.count() > 0
+        assert {r._document for r in found.select("_document").distinct().collect()} == {"own"}
