@@ -37,25 +37,15 @@ def fit_group_fill(df: DataFrame, group: str, columns: Sequence[str]) -> DataFra
     return moments.select(group, *fills)
 
 
-def apply_group_fill(df: DataFrame, fills: DataFrame, group: str, columns: Sequence[str],
-                     casts: dict[str, str] | None = None) -> DataFrame:
+def apply_group_fill(df: DataFrame, fills: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Replace nulls (and NaN) in ``columns`` by the group's fill value; observed values never change.
 
     ``fills`` has one row per group, so the join is many-to-one; with the few
     position groups it is broadcast by the adaptive planner.
     """
-    casts = casts or {}
     joined = df.join(fills, on=group, how="left")
-    out = []
-    for c in df.columns:
-        if c in columns:
-            filled = F.coalesce(nan_to_null(c), F.col(f"{c}_fill"))
-            if c in casts:
-                filled = F.coalesce(F.col(c).cast(casts[c]), F.round(F.col(f"{c}_fill")).cast(casts[c]))
-            out.append(filled.alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+    return joined.select(*[F.coalesce(nan_to_null(c), F.col(f"{c}_fill")).alias(c) if c in columns else F.col(c)
+                           for c in df.columns])
 
 
 def quartile_tiers(counts: DataFrame, value: str, tier_name: str = "tier") -> DataFrame:

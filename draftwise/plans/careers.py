@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.positions import class_rank
@@ -186,11 +186,15 @@ RATIOS = {
 }
 
 
+def ratio_columns() -> dict[str, Column]:
+    """Efficiency ratios by name; a zero or null denominator gives null."""
+    return {name: F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+            for name, (num, den) in RATIOS.items()}
+
+
 def ratio_features(totals: DataFrame) -> DataFrame:
-    """Efficiency ratios; a zero or null denominator gives null."""
-    return totals.select("player_code", "year", *[
-        F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")).alias(name)
-        for name, (num, den) in RATIOS.items()])
+    """Each player's efficiency ratios from career totals."""
+    return totals.select("player_code", "year", *[ratio.alias(name) for name, ratio in ratio_columns().items()])
 
 
 def career_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -283,17 +283,16 @@ def build_features(prospects: DataFrame) -> DataFrame:
 
     Height text becomes inches, the position its group, age its band, and the
     college its tier. Missing height and measurements take their position
-    group's mean minus one sample deviation (fitted over the merged rows);
-    imputed heights are rounded to whole inches. Rows still missing any value
-    (stats aside) are dropped.
+    group's mean minus one sample deviation (fitted over the merged rows).
+    Rows still missing any value (stats aside) are dropped.
     """
     tiers = college_tiers(prospects).select("college", F.col("tier").alias("college_tier"))
-    base = (prospects.withColumn("height", height_to_inches("height"))
+    base = (prospects.withColumn("height", height_to_inches("height").cast("double"))
             .withColumn("age", age_band("age"))
             .withColumn("position_group", position_group("pos"))
             .join(tiers, on="college", how="left"))
     fills = fit_group_fill(base, "position_group", FEATURE_FILL_COLUMNS)
-    filled = apply_group_fill(base, fills, "position_group", FEATURE_FILL_COLUMNS, casts={"height": "int"})
+    filled = apply_group_fill(base, fills, "position_group", FEATURE_FILL_COLUMNS)
     required = [c for c in FEATURE_COLUMNS if c != "stats"]
     return filled.select(*FEATURE_COLUMNS).na.drop(how="any", subset=required)
 

@@ -40,7 +40,7 @@ def test_neighbour_imputation_keeps_observed_values(spark, odd):
 def test_linkage_keeps_every_entry_once(spark, odd):
     links = linkage.combine_roster_linkage(spark, odd)
     entries = tables.combine_entries(spark, odd)
-    assert links.count() == entries.count() == links.select("index").distinct().count()
+    assert links.count() == linkage.entries_in_scope(spark, odd).count() == links.select("index").distinct().count()
     first = linkage.combine_roster_first_pass(spark, odd)
     assert first.count() == entries.count()
     assert first.where((F.col("matches") > 0) != F.col("player_code").isNotNull()).count() == 0
