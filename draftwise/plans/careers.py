@@ -72,8 +72,9 @@ def folded_seasons(spark: SparkSession, state_root: str) -> dict[int, str]:
 def _stored_season_totals(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """Per (player, season) totals from one scan of the lines, stored by season for this run."""
     path = f"{state_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}/season_totals"
-    store.write_new(season_totals(lines), path, partition_by=["year"])
-    return spark.read.parquet(path)
+    totals = season_totals(lines)
+    store.write_new(totals, path, partition_by=["year"])
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def fold_careers(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
@@ -84,18 +85,16 @@ def fold_careers(spark: SparkSession, lines: DataFrame, state_root: str) -> Data
     plus the previous totals. After each season the new totals are written to a new folder
     named after the season (``season-YYYY-<attempt>``); the commit marker Spark
     writes on success records that the season is folded. A rerun resumes
-    after the latest committed season, so a stop between or during folds never
+    after the latest committed season and reads later seasons only, so a stop between or during folds never
     counts a season twice. Reading each fold back from storage keeps the plan
     short however many seasons there are.
     """
     done = folded_seasons(spark, state_root)
     last = max(done) if done else None
     state = spark.read.parquet(done[last]) if last is not None else None
-    seasons_table = _stored_season_totals(spark, lines, state_root)
-    seasons = sorted(r["year"] for r in seasons_table.select("year").distinct().collect())
-    for year in seasons:
-        if last is not None and year <= last:
-            continue
+    later = lines if last is None else lines.where(F.col("year") > last)
+    seasons_table = _stored_season_totals(spark, later, state_root)
+    for year in sorted(r["year"] for r in seasons_table.select("year").distinct().collect()):
         path = f"{state_root.rstrip('/')}/season-{year:04d}-{uuid.uuid4().hex[:8]}"
         store.write_new(_fold(state, seasons_table.where(F.col("year") == year)), path)
         state = spark.read.parquet(path)
@@ -105,8 +104,8 @@ def fold_careers(spark: SparkSession, lines: DataFrame, state_root: str) -> Data
 
 
 def career_stat_fold(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    """Career totals per player built by folding seasons into stored, resumable totals."""
-    root = state_root or workspace(spark, "state", "career_fold", uuid.uuid4().hex[:12])
+    """Career totals per player, folded season by season; a later call for the same input goes on where this one ended."""
+    root = state_root or workspace(spark, "state", "career_fold", store.input_id(spark, tables.table_path(data_dir, "game_stats")))
     return fold_careers(spark, tables.game_stats(spark, data_dir), root)
 
 

@@ -10,6 +10,7 @@ jobs; nothing here deletes data.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -34,6 +35,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
+def input_id(spark: SparkSession, path: str) -> str:
+    """A name for an input under which a job can keep its state.
+
+    A folder may grow and is known by its path. A single file that was
+    replaced is another input, so its length and time of change count as well.
+    """
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    parts = [str(status.getPath())]
+    if status.isFile():
+        parts += [str(status.getLen()), str(status.getModificationTime())]
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, jpath = _fs(spark, path)

@@ -5,12 +5,15 @@ keeps its progress in a checkpoint folder and writes with exactly-once
 semantics, so a restart after a stop neither loses nor repeats rows.
 
 Stateful results are written as a change log: each micro-batch appends the
-rows it updated under ``batch=<id>/attempt=<uuid>``, and readers take the
-latest batch's row per key (merge on read). A replayed batch writes the same
-rows again under its batch id, so replays are harmless; a failed write
-leaves no visible files, because Spark commits files only when the job
-succeeds. No micro-batch rewrites the whole table. ``compact_log`` folds a
-log into one snapshot when reads should be cheap.
+rows it updated under ``log/batch=<id>/attempt=<uuid>``. Every ``FOLD_EVERY``
+batches the log so far is folded into one state, and readers merge the newest
+state with the batches after it. A replayed batch writes the same rows again
+under its batch id, so replays are harmless; a failed write leaves no visible
+files, because Spark commits files only when the job succeeds.
+
+A job keeps its state in one folder per input, so calling it again goes on
+with what has arrived since. Set ``draftwise.workspace`` to keep that folder
+beyond the application.
 """
 
 from __future__ import annotations
@@ -50,22 +53,42 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return tables.normalize_game_lines(reader.parquet(stream_source_path(spark, source)))
 
 
-def append_to_log(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that appends each micro-batch under ``target/batch=<id>/attempt=<uuid>``."""
+FOLD_EVERY = 20
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def append_to_log(target: str, fold: Fold) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that logs each micro-batch and now and then folds the log into one state."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_new(batch, f"{target.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        store.write_new(batch, f"{target}/log/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            state = fold(read_changes(batch.sparkSession, target)).withColumn("batch", F.lit(batch_id))
+            store.write_new(state, f"{target}/folded/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
     return write
 
 
-def read_log(spark: SparkSession, target: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest logged row per key (largest batch id wins)."""
-    log = spark.read.parquet(target)
-    return first_row_by(log, keys, [F.col("batch")], columns, largest=True).select(*keys, *columns)
+def read_changes(spark: SparkSession, target: str) -> DataFrame:
+    """The newest folded state, if any, and all batches after it, with their ``batch``."""
+    log = spark.read.parquet(f"{target}/log").drop("attempt")
+    states = [name for name in store.list_children(spark, f"{target}/folded") if store.is_committed(spark, f"{target}/folded/{name}")]
+    if not states:
+        return log
+    later = log.where(F.col("batch") > int(states[-1].split("-")[0]))
+    return spark.read.parquet(f"{target}/folded/{states[-1]}").unionByName(later)
+
+
+def latest_by(keys: list[str], columns: list[str]) -> Fold:
+    """Folds changes into the latest row per key (largest batch id wins)."""
+    return lambda changes: first_row_by(changes, keys, [F.col("batch")], columns, largest=True).select(*keys, *columns)
 
 
-def compact_log(spark: SparkSession, target: str, keys: list[str], columns: list[str], out: str) -> str:
-    """Write the current state of a change log as one snapshot of a replaceable table."""
-    return store.replace_table(read_log(spark, target, keys, columns), out)
+def current_lines(changes: DataFrame) -> DataFrame:
+    """Folds changes into the latest version of each line."""
+    return resolve_current_lines(changes.select(*GAME_LINE_COLUMNS)).select(*GAME_LINE_COLUMNS)
+
+
+def _state_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    return workspace(spark, "streams", job, store.input_id(spark, tables.table_path(data_dir, "game_stats")))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -89,15 +112,16 @@ def run_season_totals(spark: SparkSession, source: str, root: str,
     """Keep per-player season totals from the stream; each micro-batch logs the totals it changed."""
     checkpoint, target = f"{root}/checkpoint", f"{root}/table"
     totals = season_totals_stream(line_stream(spark, source, max_files_per_trigger))
-    query = (totals.writeStream.outputMode("update").foreachBatch(append_to_log(target))
+    latest = latest_by(["player_code", "year"], SEASON_TOTAL_COLUMNS)
+    query = (totals.writeStream.outputMode("update").foreachBatch(append_to_log(target, latest))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_log(spark, target, ["player_code", "year"], SEASON_TOTAL_COLUMNS)
+    return latest(read_changes(spark, target))
 
 
 def stream_season_totals_late_cutoff(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streamed per-player season totals that ignore lines delivered more than thirty days after the game."""
-    root = root or workspace(spark, "streams", "season_totals", uuid.uuid4().hex[:12])
+    root = root or _state_root(spark, data_dir, "season_totals")
     return run_season_totals(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
@@ -119,7 +143,7 @@ def run_line_dedup(spark: SparkSession, source: str, root: str,
 
 def stream_game_line_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream game lines into a clean table without repeated deliveries of identical lines."""
-    root = root or workspace(spark, "streams", "line_dedup", uuid.uuid4().hex[:12])
+    root = root or _state_root(spark, data_dir, "line_dedup")
     return run_line_dedup(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
@@ -135,22 +159,17 @@ def run_current_upsert(spark: SparkSession, source: str, root: str,
     checkpoint, target = f"{root}/checkpoint", f"{root}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_to_log(target)(resolve_current_lines(batch), batch_id)
+        append_to_log(target, current_lines)(resolve_current_lines(batch), batch_id)
 
     query = (line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_current_lines(spark, target)
-
-
-def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
-    """The current-lines table: the merged log resolved by the version rule."""
-    return resolve_current_lines(spark.read.parquet(target).select(*GAME_LINE_COLUMNS)).select(*GAME_LINE_COLUMNS)
+    return current_lines(read_changes(spark, target))
 
 
 def stream_current_line_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert streamed game lines into a table holding the latest version of each player's line per game."""
-    root = root or workspace(spark, "streams", "current_lines", uuid.uuid4().hex[:12])
+    root = root or _state_root(spark, data_dir, "current_lines")
     return run_current_upsert(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
@@ -169,16 +188,16 @@ def run_weekly_counts(spark: SparkSession, source: str, root: str, max_files_per
         lines = lines.withWatermark("loaded_at", watermark)
     per_player = (lines.groupBy(F.window("loaded_at", "7 days").start.alias("window_start"), "player_code")
                   .agg(F.count(F.lit(1)).alias("lines")))
-    query = (per_player.writeStream.outputMode("update").foreachBatch(append_to_log(target))
+    latest = latest_by(["window_start", "player_code"], ["lines"])
+    query = (per_player.writeStream.outputMode("update").foreachBatch(append_to_log(target, latest))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    merged = read_log(spark, target, ["window_start", "player_code"], ["lines"])
-    return merged.groupBy("window_start").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("players"))
+    return latest(read_changes(spark, target)).groupBy("window_start").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("players"))
 
 
 def stream_weekly_line_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Game lines and distinct players per seven-day delivery window, from the stream."""
-    root = root or workspace(spark, "streams", "weekly_counts", uuid.uuid4().hex[:12])
+    root = root or _state_root(spark, data_dir, "weekly_counts")
     return run_weekly_counts(spark, tables.table_path(data_dir, "game_stats"), root)
 
 

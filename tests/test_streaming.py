@@ -8,6 +8,7 @@ import pytest
 from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
+from draftwise.plans.careers import CAREER_STAT_FOLD_SQL, career_stat_fold, folded_seasons
 from draftwise.plans.game_lines import GAME_LINES_CURRENT_SQL
 from draftwise.streaming import game_lines as S
 
@@ -30,7 +31,8 @@ def season_files(spark, sf001):
 
 
 @pytest.mark.parametrize("run, sql", RUNS, ids=[r.__name__ for r, _ in RUNS])
-def test_restart_after_new_files_gives_batch_result(spark, sf001, season_files, run, sql):
+def test_restart_after_new_files_gives_batch_result(spark, sf001, season_files, run, sql, monkeypatch):
+    monkeypatch.setattr(S, "FOLD_EVERY", 2)
     source = tempfile.mkdtemp(prefix="draftwise-src-")
     root = tempfile.mkdtemp(prefix="draftwise-stream-")
     pattern = f"{source}/part*/*.parquet"
@@ -53,3 +55,11 @@ def test_restart_after_new_files_gives_batch_result(spark, sf001, season_files,
 ])
 def test_stream_over_odd_tables(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_a_job_called_again_goes_on_from_its_state(spark, odd):
+    first = career_stat_fold(spark, odd)
+    root = first.inputFiles()[0].rsplit("/season-", 1)[0]
+    before = folded_seasons(spark, root)
+    assert_matches_sql(career_stat_fold(spark, odd), odd, CAREER_STAT_FOLD_SQL)
+    assert before and folded_seasons(spark, root) == before
