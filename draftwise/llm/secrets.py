@@ -3,7 +3,7 @@
 Three patterns find assignments (``token = ...``), access key ids and long
 hexadecimal strings. Beside them, the value after any credential word is
 rated by how many guesses an informed attacker needs: the value is segmented
-into words, dates, repeats, keyboard walks and brute-force characters so that
+into known words, word-like letters, dates, repeats, keyboard walks and brute-force characters so that
 the product of the guesses is smallest. Values above a limit are secrets;
 ``password: changeme2019`` is not.
 """
@@ -25,10 +25,18 @@ from draftwise.sources.tables import table_path
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CONTEXT = re.compile(r"""(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private|auth)[ _-]?key)["']?"""
-                     r"""\s{0,4}(?:=>|:=|[:=]|\bis\b)\s{0,4}["']?([^\s"'`<>,;]{6,})""", re.I | re.A)
+# A name with a credential word in it, a sign, and the value: quoted up to the closing quote, or else up to a blank, a tag,
+# a quote at its end, or a comma or semicolon that ends it or starts the next setting. Atomic groups keep the search linear.
+CONTEXT = re.compile(r"""(?<![\w-])(?>[\w-]*?(?:passw(?:or)?d|passphrase|passcode|pwd|secret(?!ar)|token(?!i)|credentials?|(?:api|access|private|auth)[ _-]?key))"""
+                     r"""[\w-]*+(?:\x20(?:access\x20)?key\b)?+["']?\s*+(?:=>|:=|[:=]|\bis\b)\s*+"""
+                     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`"""
+                     r"""|["'`]?((?:[^\s"'`<,;]|["'`](?=\w)|<(?![/!]?[a-z][\w-]*+[^<>\n]{0,99}>)|[,;](?=[^\s"'`,;])(?!\s*\w+[=:]))++))""", re.I | re.A)
+# References to a value kept elsewhere, and numbers with grouped digits.
+NO_VALUE = re.compile(r"[$#%]?\{.*\}|\d{1,3}(?:,\d{3})+(?:\.\d+)?[.]?", re.S)
 # A text without any of these has no assignment and no credential value.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
+# Seven or more random characters reach this; words with a year or a few signs do not.
+LEAST_COST = 6.5
 KINDS = ("assign", "access", "hex", "value")
 
 # Words that people put into passwords, likeliest first; the position is the number of guesses.
@@ -47,6 +55,12 @@ REPEAT = re.compile(r"(.{1,8}?)\1{2,}", re.S)
 KEYS = {key: (row, column) for row, line in enumerate(("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"))
         for column, key in enumerate(line)}
 
+# Letters that often follow each letter (the first of a group) in ordinary words.
+FOLLOWERS = {group[0]: set(group[1:]) for group in """abcdgiklmnprstuvy baceilorsu cacehiklorstu dadeilorsu eacdefgilmnpqrstvwx faefiloru
+gaehilnorsu haeiot iabcdefglmnoprstvxz keis ladeilostuy mabeimopsu nacdefgiklnostuv oabcdfgiklmnoprstuvw paeiloprstuy qu
+racdefgiklmnoprstuy sacehiklopstuy tacehilmorstuy uabcegilmnoprst vaei waehinor xeipt yinps ze""".split()}
+LETTERS = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+
 
 def _words(value: str) -> Iterator[tuple[int, int, float]]:
     plain = value.translate(PLAIN)
@@ -57,6 +71,17 @@ def _words(value: str) -> Iterator[tuple[int, int, float]]:
                 yield start, end, GUESSES[plain[start:end]] + changed * math.log10(2)
 
 
+def _wordlike(value: str) -> Iterator[tuple[int, int, float]]:
+    """Four or more letters that follow each other as in ordinary words: a thousand guesses for four, twice as many for each further one."""
+    for found in LETTERS.finditer(value):
+        letters, start = found[0].lower(), 0
+        for i in range(1, len(letters) + 1):
+            if i == len(letters) or letters[i] not in FOLLOWERS.get(letters[i - 1], ()):
+                if i - start >= 4:
+                    yield found.start() + start, found.start() + i, 1.8 + 0.3 * (i - start)
+                start = i
+
+
 def _dates(value: str) -> Iterator[tuple[int, int, float]]:
     for found in DATE.finditer(value):
         yield found.start(), found.end(1), 2.0 if len(found[1]) == 4 else math.log10(365 * 100)
@@ -84,7 +109,7 @@ def _walks(value: str) -> Iterator[tuple[int, int, float]]:
 def guess_cost(value: str) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` needs; a brute-force character takes ten."""
     ending = defaultdict(list)
-    for find in (_words, _dates, _repeats, _walks):
+    for find in (_words, _wordlike, _dates, _repeats, _walks):
         for start, end, cost in find(value):
             ending[end].append((start, cost))
     best = [0.0]
@@ -93,7 +118,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str | None, least_cost: float = 10.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of all secrets, in code points, by start and then kind; a null text has none.
 
     Kinds: ``assign`` (value of 8 or more characters), ``access``, ``hex``,
@@ -104,7 +129,8 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[tuple[int,
     small = text.lower()
     if any(hint in small for hint in HINTS):
         found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        found += [(*m.span(1), 3) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= least_cost]
+        found += [(*m.span(m.lastindex), 3) for m in CONTEXT.finditer(text)
+                  if not NO_VALUE.fullmatch(m[m.lastindex]) and guess_cost(m[m.lastindex]) >= least_cost]
     found += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     found += [(*m.span(), 2) for m in HEX.finditer(text)]
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda x: (x[0], x[2]))]
@@ -122,7 +148,7 @@ def mask(text: str | None, spans: list[tuple[int, int, str]], mark: str) -> str
     return "".join(parts) + text[done:]
 
 
-def secret_spans(text: Column, least_cost: float = 10.0) -> Column:
+def secret_spans(text: Column, least_cost: float = LEAST_COST) -> Column:
     """``find_secrets`` of a text column as an array of ``(start, end, kind)``, empty for null texts."""
     @F.pandas_udf("array<struct<start: long, end: long, kind: string>>")
     def spans(texts: pd.Series) -> pd.Series:
@@ -130,7 +156,7 @@ def secret_spans(text: Column, least_cost: float = 10.0) -> Column:
     return spans(text)
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", least_cost: float = 10.0) -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", least_cost: float = LEAST_COST) -> DataFrame:
     """``docs`` with the secrets in ``text_col`` replaced by ``mark``; all rows and other columns stay, null texts too."""
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
@@ -138,7 +164,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]"
     return docs.withColumn(text_col, masked(text_col))
 
 
-def span_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_cost: float = 10.0) -> DataFrame:
+def span_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
     """Per document the number of spans of each fixed pattern, a digest of those, and all spans as text.
 
     A span is written ``kind:start:end``. One row per row of ``docs``, whatever else it holds.
