@@ -6,7 +6,8 @@ taken from a heap, and compares the original vectors there. It stops where its
 neighbours are no longer to be expected. These are at most as far as its
 neighbours within the fitted sample. A vector at distance d lies in a cell at
 most 2 d farther than the query's nearest cell, by the triangle inequality; the
-share of that which nearly all neighbours need is measured on the sample.
+share of that which nearly all neighbours in other cells need is measured on
+the sample. A query goes on beyond that until it has met enough vectors.
 """
 
 from __future__ import annotations
@@ -64,28 +65,36 @@ def split(index: MultiIndex, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_index(ids: np.ndarray, sample: np.ndarray, count: int, neighbours: int, recall: float) -> MultiIndex:
-    """An index whose queries visit the cells of a share ``recall`` of true neighbours, judged by the sample."""
+    """An index whose queries visit the cells of a share ``recall`` of their true neighbours in other cells, judged by the sample.
+
+    Neighbours in a query's own cell are found anyway; many near copies would
+    make the others seem as close.
+    """
     middle = sample.shape[1] // 2
     index = MultiIndex((centroids(sample[:, :middle], count), centroids(sample[:, middle:], count)), ids, sample, 0.0)
     first, second = split(index, sample)
-    asked = np.arange(min(500, len(sample)))
+    asked = np.random.default_rng(5).permutation(len(sample))[:500]
     away = squares(sample[asked], sample)
-    away[asked, asked] = np.inf
+    away[np.arange(len(asked)), asked] = np.inf
     near = away.argsort(axis=1)[:, :min(neighbours, len(sample) - 1)]
     cells = first[asked[:, None], first.argmin(1)[near]] + second[asked[:, None], second.argmin(1)[near]]
     farther = np.sqrt(cells) - np.sqrt(first[asked].min(1) + second[asked].min(1))[:, None]
-    reach = farther / np.sqrt(np.maximum(np.take_along_axis(away, near, 1), 1e-12))
+    reach = (farther / np.sqrt(np.maximum(np.take_along_axis(away, near, 1), 1e-12)))[farther > 0]
     return index._replace(reach=min(2.0, float(np.quantile(reach, recall))) if reach.size else 2.0)
 
 
-def visits(first: np.ndarray, second: np.ndarray, limit: float) -> dict[int, list[int]]:
-    """Cells by first half for one query: all with a summed distance up to ``limit``, nearest first."""
-    rows, columns, cells = first.argsort(), second.argsort(), {}
+def visits(first: np.ndarray, second: np.ndarray, limit: float, held: np.ndarray, least: int) -> dict[int, list[int]]:
+    """Cells by first half for one query: all with a summed distance up to ``limit``, nearest first.
+
+    Farther cells follow until all together hold ``least`` vectors; ``held`` has the number in each cell.
+    """
+    rows, columns, cells, met = first.argsort(), second.argsort(), {}, 0
     heap = [(first[rows[0]] + second[columns[0]], 0, 0)]
     while heap:
         away, i, j = heapq.heappop(heap)
-        if away > limit:
+        if away > limit and met >= least:
             break
+        met += held[rows[i], columns[j]]
         cells.setdefault(int(rows[i]), []).append(int(columns[j]))
         if j + 1 < len(columns):
             heapq.heappush(heap, (first[rows[i]] + second[columns[j + 1]], i, j + 1))
@@ -146,6 +155,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         first, second = split(shared.value, stack(column)) if len(column) else (np.zeros((0, 1)),) * 2
         return pd.DataFrame({"first": first.argmin(1), "second": second.argmin(1)})
 
+    placed = rows.select("id", "vector", cell("vector").alias("cell")).select("id", "vector", "cell.*")
+    held = np.zeros([len(half) for half in index.halves], np.int64)
+    for row in placed.groupBy("first", "second").count().collect():
+        held[row["first"], row["second"]] = row["count"]
+
     @F.pandas_udf("array<struct<first: int, seconds: array<int>>>")
     def cells(ids: pd.Series, column: pd.Series) -> pd.Series:
         found = []
@@ -156,12 +170,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
             bound = np.sort(away, axis=1)[:, neighbours - 1] if away.shape[1] >= neighbours else np.full(len(own), np.inf)
             first, second = split(shared.value, own)
             limits = shared.value.limit(first.min(1) + second.min(1), bound)
-            found += [[{"first": i, "seconds": j} for i, j in visits(a, b, limit).items()] for a, b, limit in zip(first, second, limits)]
+            found += [[{"first": i, "seconds": j} for i, j in visits(a, b, limit, held, neighbours + 1).items()] for a, b, limit in zip(first, second, limits)]
         return pd.Series(found, dtype=object)
 
-    placed = rows.select("id", "vector", cell("vector").alias("cell")).select("id", "vector", "cell.*")
     # Blocks: by first half, further by a hash where a cell is large, and by a hash of the queries if these are many.
-    sizes = {row["first"]: row["count"] // BLOCK + 1 for row in placed.groupBy("first").count().collect()}
+    sizes = {first: int(count) // BLOCK + 1 for first, count in enumerate(held.sum(axis=1)) if count}
     query_blocks = asked.count() // BLOCK + 1
     parts = F.element_at(F.create_map(*(F.lit(int(x)) for pair in sizes.items() for x in pair)), F.col("first"))
     stored = placed.select("id", "vector", "first", "second", F.pmod(F.xxhash64("id"), parts).alias("part"),

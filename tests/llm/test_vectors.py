@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from draftwise.llm.embedding_dedup import near_vectors
-from draftwise.llm.neighbours import nearest_neighbours
+from draftwise.llm.neighbours import nearest_neighbours, visits
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,26 @@ def test_neighbours(vectors):
     assert hits / len(found) > 0.9 and set(found.query_id) == set(range(0, len(rows), 20))
 
 
+def test_neighbours_beside_near_copies(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(1800, 16))
+    rows[:600] = rows[0] + draw.normal(scale=1e-4, size=(600, 16))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0")).toPandas()
+    hits = 0
+    for query in range(600, 1800, 20):
+        away = ((rows - rows[query]) ** 2).sum(1)
+        away[query] = np.inf
+        hits += len(set(found[found.query_id == query].vec_id) & set(away.argsort()[:10]))
+    assert (found.groupby("query_id").size() == 10).all() and found.query_id.nunique() == 90 and hits / 600 > 0.9
+
+
+def test_search_goes_on_until_enough_are_met():
+    held = np.array([[1, 0], [0, 12]])
+    near = visits(np.array([0.0, 5.0]), np.array([0.0, 4.0]), 1.0, held, 11)
+    assert near == {0: [0, 1], 1: [0, 1]} and visits(np.array([0.0, 5.0]), np.array([0.0, 4.0]), 1.0, held, 1) == {0: [0]}
+
+
 def test_few_or_no_candidates(vectors):
     table = vectors[0].where("vec_id < 4 or vec_id >= 5000")
     assert nearest_neighbours(table, table).groupBy("query_id").count().toPandas()["count"].tolist() == [3] * 4
