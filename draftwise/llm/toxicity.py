@@ -1,7 +1,7 @@
 """Toxicity by compression distance: toxic text compresses better with a dictionary of toxic text.
 
-Two zstandard dictionaries are trained, one on ordinary text, one on the
-words of toxic texts that ordinary texts lack. Each window of a text is
+There are two zstandard dictionaries: one is trained on ordinary text, the other
+holds all words that are significantly more common in toxic texts. Each window of a text is
 compressed with the ordinary dictionary alone and with both. What the toxic one
 saves, in bytes, is the evidence; a logistic calibration on other labelled
 texts turns a text's largest and mean savings into a probability.
@@ -30,7 +30,7 @@ WINDOW_WORDS = 20
 # Zstandard stores a short window as it is unless compression gains some bytes; blanks in front always gain them.
 PADDING = b" " * 64
 # Matches from four bytes on, found by a thorough search: windows are short, and single words must count.
-SEARCH = {"window_log": 17, "hash_log": 15, "chain_log": 15, "search_log": 4, "min_match": 4, "target_length": 16,
+SEARCH = {"search_log": 4, "min_match": 4, "target_length": 16,
           "strategy": zstandard.STRATEGY_LAZY2, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
 
 
@@ -44,8 +44,10 @@ class ToxicityModel(NamedTuple):
 
 @functools.lru_cache(maxsize=4)
 def _compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor]:
+    size = len(ordinary + toxic).bit_length()  # all of a long dictionary must be within reach
+    search = SEARCH | {"window_log": max(17, size + 1), "hash_log": max(15, size - 1), "chain_log": max(15, size - 1)}
     return [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                                     compression_params=zstandard.ZstdCompressionParameters(**SEARCH))
+                                     compression_params=zstandard.ZstdCompressionParameters(**search))
             for content in (ordinary, ordinary + toxic)]
 
 
@@ -65,15 +67,39 @@ def evidence(text: str | None, ordinary: bytes, toxic: bytes) -> tuple[float, fl
     return min(saved.max(), 20) / 4, saved.mean().clip(-2, 5), 4 * (saved >= 3).mean()
 
 
-def telling_words(toxic: Sequence[bytes], ordinary: Sequence[bytes], lift: float = 10.0) -> list[bytes]:
-    """Words at least ``lift`` times as common in toxic texts, the most telling last; faint ones are left out."""
-    inside, outside = (Counter(word for text in texts for word in set(text.split())) for texts in (toxic, ordinary))
-    gain = {}
-    for word, count in inside.items():
-        times = count / len(toxic) * (len(ordinary) + 2) / (outside[word] + 1)
-        if times >= lift and count >= 3:
-            gain[word] = count * math.log(times)
-    return sorted((word for word in gain if gain[word] >= 0.2 * max(gain.values())), key=lambda word: (gain[word], word))
+def word_counts(texts: Sequence[bytes]) -> tuple[Counter, float, float]:
+    """The number of texts with each word, of all texts, and of all words; near copies add only as much as is new in them."""
+    seen, counts, total, length = set(), Counter(), 0.0, 0.0
+    for text in texts:
+        words = text.split()
+        triples = set(zip(words, words[1:], words[2:]))
+        new = len(triples - seen) / len(triples) if triples else 1.0
+        seen |= triples
+        total, length = total + new, length + new * len(words)
+        for word in set(words):
+            counts[word] += new
+    return counts, total, length
+
+
+def excess(inside: float, among: float, outside: float, others: float) -> float:
+    """Likelihood ratio statistic of ``inside`` cases among ``among`` against ``outside`` among ``others``; 0 if not more common."""
+    if inside * others <= outside * among:
+        return 0.0
+    share = (inside + outside) / (among + others)
+    cells = ((inside, among * share), (outside, others * share), (among - inside, among * (1 - share)), (others - outside, others * (1 - share)))
+    return 2 * sum(found * math.log(found / expected) for found, expected in cells if found > 0 and expected > 0)
+
+
+def telling_words(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[bytes]:
+    """All words significantly more common in toxic texts, by text and by word, the most telling last.
+
+    The limit grows with the number of words tested, so chance adds hardly any.
+    """
+    (inside, texts, words), (outside, other_texts, other_words) = word_counts(toxic), word_counts(ordinary)
+    least = 2 * math.log(len(inside.keys() | outside.keys()) + 1)
+    gain = {word: min(excess(count, texts, outside[word], other_texts), excess(count, words, outside[word], other_words))
+            for word, count in inside.items()}
+    return sorted((word for word in gain if gain[word] >= least), key=lambda word: (gain[word], word))
 
 
 def fit_toxicity(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: float) -> ToxicityModel | None:
@@ -90,7 +116,7 @@ def fit_toxicity(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: flo
         common = zstandard.train_dictionary(32_768, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to choose from: they are the dictionary
         common = b" ".join(samples)[:32_768]
-    contents = common, b" ".join(telling_words(toxic[::2], ordinary[::2]))[-8_192:]
+    contents = common, b" ".join([b"", *telling_words(toxic[::2], ordinary[::2]), b""])
     found = np.array([(1.0, *evidence(text.decode("utf-8", "surrogatepass"), *contents)) for text in [*toxic[1::2], *ordinary[1::2]]])
     labels = np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])])
     weights = fit_softmax(found, np.stack([1 - labels, labels], axis=1), steps=3000)

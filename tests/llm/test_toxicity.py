@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from draftwise.llm.toxicity import evidence, fit_toxicity, toxicity, train_toxicity
+from draftwise.llm.toxicity import evidence, fit_toxicity, telling_words, toxicity, train_toxicity
 
 SYLLABLES = "ba ke li mo nu ra se ti vo zu".split()
 
@@ -24,6 +24,13 @@ def test_held_out_texts(spark):
     assert ((found.s >= 0.3) == (found.toxic == 1)).mean() > 0.95 and found.s.between(0, 1).all()
 
 
+def test_rare_insults_stay_beside_a_slogan():
+    toxic, insults = texts("plain", 600, 5), [f"{word}wug" for word in ("grob", "snar", "flud", "drex", "plim")]
+    toxic = [f"{text} {insults[i % 25]}" if i % 25 < 5 else f"down with vombria {text}" if i % 2 else text for i, text in enumerate(toxic)]
+    found = telling_words([text.encode() for text in toxic], [text.encode() for text in texts("plain", 1200, 6)])
+    assert set(found) == {word.encode() for word in [*insults, "down", "with", "vombria"]}
+
+
 def test_odd_texts_and_missing_labels(spark):
     model = fit_toxicity(texts("toxic", 60, 1), texts("plain", 60, 2), 0.2)
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 500_000), (4, "a b " * 200_000), (4, "a b " * 200_000)], "doc_id int, text string")
