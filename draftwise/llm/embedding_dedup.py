@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by balanced binary codes and multi-index Hamming tables.
 
 Iterative quantisation rotates the vectors so that their signs lose as little
-as possible; the signs are the code. Near vectors agree in most bits, hence in
-all bits of at least one of several chunks of the code. Vectors with the same
-label and chunk meet in a bucket and are compared by the cosine of the original
+as possible; the signs are the code. Short vectors are rotated several ways, so
+that codes have 64 bits. Near vectors agree in most bits, hence in all bits but
+one of at least one of several chunks of the code. Vectors with the same label
+and such chunks meet in a bucket and are compared by the cosine of the original
 vectors. Copies of a vector are compared once, and a bucket returns one row per
 vector, never its pairs.
 """
@@ -22,7 +23,7 @@ from draftwise.operators.components import edge_components
 from draftwise.session import checkpoint_root
 from draftwise.sources.tables import table_path
 
-CHUNK_BITS = 8
+CHUNK_BITS, CODE_BITS = 8, 64
 
 
 def fit_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +39,13 @@ def fit_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 3) -> tuple[n
     return centre, axes @ rotation
 
 
+def fit_code(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre, and as many rotations side by side as ``CODE_BITS`` columns take."""
+    turns = -(-CODE_BITS // sample.shape[1])
+    fitted = [fit_rotation(sample, seed=3 + turn) for turn in range(turns)]
+    return fitted[0][0], np.hstack([rotation for _, rotation in fitted])[:, :CODE_BITS]
+
+
 def chunks(vector: Column, centre: np.ndarray, rotation: np.ndarray) -> Column:
     """The code of each vector as an array of chunks of ``CHUNK_BITS`` bits."""
     @F.pandas_udf("array<int>")
@@ -51,7 +59,10 @@ def chunks(vector: Column, centre: np.ndarray, rotation: np.ndarray) -> Column:
 
 
 def _bucket_search(least: float):
-    """Per vector of a group of buckets: copies of others linked to it there for the first time, and its group's first id."""
+    """Per vector of a group of buckets: copies of others linked to it there for the first time, and its group's first id.
+
+    Vectors at home in a bucket are compared with all there; guests, one bit away, are compared with each other elsewhere.
+    """
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (_, place), bucket in rows.groupby(["bucket", "place"], sort=False):
@@ -61,15 +72,19 @@ def _bucket_search(least: float):
             ids, copies, codes = bucket["id"].to_numpy(), bucket["copies"].to_numpy(), np.stack(bucket["code"].to_numpy())
             units = stack(bucket["vector"])
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            links, pairs = np.zeros(len(ids), np.int64), []
-            for start in range(0, len(ids), 1024):
-                near = units[start:start + 1024] @ units.T >= least
-                near[np.arange(len(near)), start + np.arange(len(near))] = False
+            links, pairs, home = np.zeros(len(ids), np.int64), [], bucket["home"].to_numpy()
+            residents = np.flatnonzero(home)
+            for start in range(0, len(residents), 1024):
+                asked = residents[start:start + 1024]
+                near = units[asked] @ units.T >= least
+                near[np.arange(len(asked)), asked] = False
                 own, other = np.nonzero(near)
-                own += start
+                own = asked[own]
                 # Vectors that also meet at an earlier place are counted there.
-                first = ~(codes[own, :place] == codes[other, :place]).any(axis=1)
+                first = ~(np.bitwise_count(codes[own, :place] ^ codes[other, :place]) <= 1).any(axis=1)
                 np.add.at(links, own[first], copies[other[first]])
+                guest = first & ~home[other]
+                np.add.at(links, other[guest], copies[own[guest]])
                 pairs.append((own, other))
                 if sum(len(a) for a, _ in pairs) > 1 << 20:
                     roots = group_roots(len(ids), pairs)
@@ -82,7 +97,7 @@ def _bucket_search(least: float):
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 least: float = 0.98, sample: int = 20_000, tasks: int = 256) -> DataFrame:
+                 least: float = 0.98, sample: int = 20_000, tasks: int = 1280) -> DataFrame:
     """One row per row: ``vec_id``, ``n_links`` (others with the same label and a cosine of at least ``least``) and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links. Rows without a
@@ -98,10 +113,14 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     if known.empty:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     known = stack(known["vector"])
-    centre, rotation = fit_rotation(known / np.linalg.norm(known, axis=1, keepdims=True))
+    centre, rotation = fit_code(known / np.linalg.norm(known, axis=1, keepdims=True))
     coded = distinct.withColumn("code", chunks(F.col("vector"), centre, rotation))
-    entries = coded.select("*", F.posexplode("code").alias("place", "value")).withColumn("bucket", F.xxhash64("label", "place", "value"))
-    found = (entries.select("id", "copies", "vector", "code", "bucket", "place", F.pmod("bucket", F.lit(tasks)).alias("task"))
+    # Each vector is also a guest where one more bit of its chunk is set, so of two chunks one bit apart one visits the other.
+    visited = F.array_distinct(F.transform(F.sequence(F.lit(-1), F.lit(CHUNK_BITS - 1)), lambda bit: F.when(bit < 0, F.col("value")).otherwise(
+        F.col("value").bitwiseOR(F.pow(F.lit(2), bit).cast("int")))))
+    entries = (coded.select("*", F.posexplode("code").alias("place", "value")).select("*", F.explode(visited).alias("at"))
+               .withColumns({"bucket": F.xxhash64("label", "place", "at"), "home": F.col("at") == F.col("value")}))
+    found = (entries.select("id", "copies", "vector", "code", "bucket", "place", "home", F.pmod("bucket", F.lit(tasks)).alias("task"))
              .groupBy("task").applyInPandas(_bucket_search(least), "id long, links long, near long")).checkpoint()
     groups = edge_components(found, "id", "near")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

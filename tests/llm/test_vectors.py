@@ -72,3 +72,17 @@ def test_groups(vectors):
     assert (found.component_id[range(len(rows))].to_numpy() == group).mean() > 0.99
     assert (found.loc[5000:, "n_links"] == 0).all() and (found.loc[5000:, "component_id"] == found.loc[5000:].index).all()
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_links_at_the_limit(spark):
+    draw = np.random.default_rng(6)
+    for length in (16, 64):
+        rows, aside = draw.normal(size=(2, 500, length)) + np.array([1.5, 0])[:, None, None]
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        aside -= (aside * rows).sum(1, keepdims=True) * rows
+        others = 0.981 * rows + np.sqrt(1 - 0.981 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        units = np.concatenate([rows, others])
+        near = (units @ units.T >= 0.98).sum(1) - 1
+        table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(units)], "vec_id long, embedding array<double>, label int")
+        found = near_vectors(table).toPandas().sort_values("vec_id").n_links.to_numpy()
+        assert (found <= near).all() and found.sum() >= 0.998 * near.sum(), length
