@@ -23,3 +23,12 @@ def word_runs(data: bytes, overlap: int = 0, size: int = 1 << 20) -> Iterator[li
         yield words
         before = words[-overlap:] if overlap else []
         start = end
+
+
+# For searches and word statistics: ASCII letters in lower case, digits and all bytes beyond ASCII stay; others part the terms.
+TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def term_runs(text: bytes | None, overlap: int = 0) -> Iterator[list[bytes]]:
+    """The terms of a UTF-8 text in lists as ``word_runs`` gives them; a null text has none."""
+    return word_runs((text or b"").translate(TERM_BYTES), overlap)
