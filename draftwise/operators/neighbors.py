@@ -1,156 +1,278 @@
-"""Exact and approximate k-nearest neighbours within groups, without emitting all pairs.
-
-Exact search is a grid join with a growing radius. With cell size R, every
-point within distance R of a query lies in the query's cell or an adjacent
-one along each grid dimension, so joining the query's 3^g neighbouring cells
-finds all of them. A query that finds at least k neighbours within R is
-final: nothing outside R can beat them. Queries that find fewer are retried
-with R doubled, until R exceeds their group's diameter, when every member of
-the group is within reach. Only unresolved queries move on, and each round is
-checkpointed, so the plan stays short.
-
-Before joining, points at the same location are cut to the k+1 smallest ids
-there (a partial top-k before the shuffle): no query can need more from one
-location, and it bounds the fan-out of piles of identical points.
-
-Approximate search uses Spark ML's bucketed random projection LSH.
+"""Exact and approximate k-nearest neighbours within groups, without comparing all pairs.
+
+Points are dealt to regions that fit one task. A task cuts its region into
+small leaves with a k-d tree and keeps the box around each. A point visits
+leaves from the nearest on, and leaves out every box farther away than the
+neighbours it already has.
+
+For exact neighbours the regions are the leaves of a coarse k-d tree, fitted on
+a sample of a large group. A point searches its own region first. Only if
+another region's box is nearer than its farthest neighbour so far does it go
+there too. For approximate ones the regions are hash buckets along random
+lines; a point that finds too few neighbours there is searched exactly.
+
+Points at one place search once, and only the k+1 smallest ids of a place can
+be anyone's neighbours, so piles of identical points cost nothing extra.
+Distances are taken on the given coordinates, so equal distances stay equal.
 """
 
 from __future__ import annotations
 
-import functools
-import itertools
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.operators.reshape import top_k_per_group
 from draftwise.session import checkpoint_root
 
-def _distance(dims: Sequence[str], left: str = "q_", right: str = "n_"):
-    return F.sqrt(functools.reduce(lambda a, b: a + b,
-                                   [F.pow(F.col(f"{left}{d}") - F.col(f"{right}{d}"), 2) for d in dims]))
+# Points that a task holds at once, and points sampled to fit the coarse tree.
+REGION_ROWS, SAMPLE_ROWS = 20_000, 50_000
+LEAF_ROWS = 16
+NO_REGION = -1
+
+
+class Leaves(NamedTuple):
+    """Small leaves of a k-d tree: the box around each, and its points, padded to one length with points at infinity."""
+
+    low: np.ndarray
+    high: np.ndarray
+    points: np.ndarray
+    ids: np.ndarray
+
+
+def halves(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """``rows`` cut at the median of the coordinate in which they vary most, and that coordinate."""
+    axis = int(points[rows].var(axis=0).argmax())
+    order = rows[points[rows, axis].argsort(kind="stable")]
+    return order[:len(rows) // 2], order[len(rows) // 2:], axis
+
+
+def build_leaves(points: np.ndarray, ids: np.ndarray, most: int = LEAF_ROWS) -> Leaves:
+    parts = [np.arange(len(points))]
+    while max(map(len, parts)) > most:
+        parts = [half for part in parts for half in (halves(points, part)[:2] if len(part) > 1 else [part])]
+    size = max(map(len, parts))
+    held, names = np.full((len(parts), size, points.shape[1]), np.inf), np.full((len(parts), size), np.iinfo(np.int64).max)
+    for leaf, part in enumerate(parts):
+        held[leaf, :len(part)], names[leaf, :len(part)] = points[part], ids[part]
+    return Leaves(held.min(axis=1), np.stack([points[part].max(axis=0) for part in parts]), held, names)
 
 
-def _start_radius(points: DataFrame, dims: Sequence[str], k: int) -> tuple[float, float]:
-    """A first radius (the side of a cube expected to hold about k+1 points) and the largest group diameter."""
-    stats = points.agg(F.count(F.lit(1)).alias("n"),
-                       *[(F.max(d) - F.min(d)).alias(d) for d in dims]).first()
-    n = max(stats["n"], 1)
-    ranges = [max(stats[d] or 0.0, 1e-9) for d in dims]
-    diameter = math.sqrt(sum(r * r for r in ranges))
-    volume = math.prod(ranges)
-    radius = (volume * (k + 1) / n) ** (1.0 / len(dims))
-    return max(radius, diameter * 1e-6, 1e-9), diameter
+def length(steps: Iterator[np.ndarray]) -> np.ndarray:
+    """Euclidean length from the steps along each coordinate, added in their order."""
+    return np.sqrt(sum(step * step for step in steps))
 
 
-def principal_axes(points: DataFrame, dims: Sequence[str]) -> np.ndarray:
-    """Orthonormal axes of ``dims`` ordered by decreasing variance (columns of the returned matrix).
+def gaps(low: np.ndarray, high: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Distance from each point to each box; 0 inside. Never above the distance to a point in the box, rounding included."""
+    return length(np.maximum(np.maximum(low[:, d] - points[:, d, None], points[:, d, None] - high[:, d]), 0) for d in range(points.shape[1]))
 
-    The covariance matrix is one aggregation of pairwise co-moments; only the
-    d x d matrix reaches the driver.
+
+def nearest(leaves: Leaves, points: np.ndarray, reach: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Distances and ids of the ``most`` nearest for each point, ties to smaller ids, and how many were compared.
+
+    What lies beyond ``reach`` may be left out. Missing neighbours are at infinity.
+    """
+    away = gaps(leaves.low, leaves.high, points)
+    order, limit = away.argsort(axis=1, kind="stable"), reach.copy()
+    distances, ids = np.full((len(points), most), np.inf), np.full((len(points), most), np.iinfo(np.int64).max)
+    searching, compared = np.arange(len(points)), 0
+    for turn in range(order.shape[1]):
+        leaf = order[searching, turn]
+        near = away[searching, leaf] <= limit[searching]
+        searching, leaf = searching[near], leaf[near]
+        if not len(searching):
+            break
+        found = length(leaves.points[leaf, :, d] - points[searching, d, None] for d in range(points.shape[1]))
+        compared += found.size
+        found, names = np.hstack([distances[searching], found]), np.hstack([ids[searching], leaves.ids[leaf]])
+        best = np.lexsort((names, found))[:, :most]
+        distances[searching], ids[searching] = np.take_along_axis(found, best, 1), np.take_along_axis(names, best, 1)
+        limit[searching] = np.minimum(limit[searching], distances[searching, -1])
+    return distances, ids, compared
+
+
+def _search(dims: Sequence[str], most: int):
+    """Answers the points of a region as they stream in after those stored there, so a task holds one region at a time."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        region, held, leaves = None, [], None
+        for batch in batches:
+            for key, rows in batch.groupby(["grp", "region"], sort=False):
+                if key != region:
+                    region, held, leaves = key, [], None
+                asks = rows["asks"].to_numpy()
+                if not asks.all():
+                    held.append(rows[~asks])
+                asked = rows[asks]
+                if leaves is None and held and len(asked):
+                    stored = pd.concat(held)
+                    leaves = build_leaves(stored[dims].to_numpy(), stored["id"].to_numpy())
+                for start in range(0, len(asked) if leaves else 0, 1000):
+                    part = asked[start:start + 1000]
+                    distances, ids, _ = nearest(leaves, part[dims].to_numpy(), part["reach"].to_numpy(), most)
+                    own, place = np.nonzero(distances <= part["reach"].to_numpy()[:, None])
+                    real = np.isfinite(distances[own, place])
+                    own, place = own[real], place[real]
+                    yield pd.DataFrame({"place": part["id"].to_numpy()[own], "neighbor_id": ids[own, place], "distance": distances[own, place]})
+    return search
+
+
+def search_regions(stored: DataFrame, asked: DataFrame, dims: Sequence[str], most: int) -> DataFrame:
+    """``place, neighbor_id, distance``: the nearest stored points of each asking point in the region it is sent to.
+
+    Both sides have ``grp, region, id`` and ``dims``; ``asked`` has ``reach`` as well.
     """
-    pairs = [(i, j) for i in range(len(dims)) for j in range(i, len(dims))]
-    row = points.agg(*[F.covar_pop(dims[i], dims[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((len(dims), len(dims)))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    values, vectors = np.linalg.eigh(cov)
-    return vectors[:, np.argsort(values)[::-1]]
+    columns = ["grp", "region", "id", *dims]
+    rows = (stored.select(*columns, F.lit(0.0).alias("reach"), F.lit(False).alias("asks"))
+            .unionByName(asked.select(*columns, "reach", F.lit(True).alias("asks"))))
+    return (rows.repartition("grp", "region").sortWithinPartitions("grp", "region", "asks")
+            .mapInPandas(_search(list(dims), most), "place long, neighbor_id long, distance double"))
+
+
+class CoarseTree(NamedTuple):
+    """Cuts of the large groups: a node sends points above ``cut`` to ``above`` and others to the node after it."""
+
+    roots: dict
+    axis: np.ndarray
+    cut: np.ndarray
+    above: np.ndarray
+
+    def region(self, groups: pd.Series, points: np.ndarray) -> np.ndarray:
+        """The leaf of each point; a group that isn't cut has no tree."""
+        node = groups.map(self.roots).fillna(NO_REGION).to_numpy(np.int64)
+        while True:
+            rows = np.flatnonzero((node >= 0) & (self.above[node] > 0))
+            if not len(rows):
+                return node
+            own = node[rows]
+            node[rows] = np.where(points[rows, self.axis[own]] > self.cut[own], self.above[own], own + 1)
+
+
+def fit_coarse_tree(sample: pd.DataFrame, dims: Sequence[str], rows_each: float, region_rows: int) -> CoarseTree:
+    """Cuts the sampled groups until a region has about ``region_rows`` points, each sampled one standing for ``rows_each``."""
+    roots, nodes = {}, []
+
+    def grow(points: np.ndarray) -> int:
+        at = len(nodes)
+        nodes.append([0, 0.0, 0])
+        if len(points) * rows_each > region_rows and len(points) >= 8:
+            below, _, axis = halves(points, np.arange(len(points)))
+            cut = points[below, axis].max()
+            upper = points[:, axis] > cut
+            if upper.any():
+                grow(points[~upper])
+                nodes[at] = [axis, cut, grow(points[upper])]
+        return at
+
+    for group, rows in sample.groupby("grp"):
+        if len(rows) * rows_each > region_rows:
+            roots[group] = grow(rows[dims].to_numpy())
+    axis, cut, above = zip(*nodes) if nodes else ([0], [0.0], [0])
+    return CoarseTree(roots, np.array(axis), np.array(cut), np.array(above))
+
+
+def _places(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str], k: int) -> tuple[DataFrame, DataFrame]:
+    """All points, and the k+1 smallest ids of each place with the smallest as the ``place``."""
+    checkpoint_root(points.sparkSession)
+    base = points.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("grp"),
+                         *[F.col(d).cast("double").alias(d) for d in dims]).na.drop().checkpoint()
+    near = top_k_per_group(base, ["grp", *dims], [F.asc("id")], k + 1, rank_name="_nth")
+    return base, near.withColumn("place", F.min("id").over(Window.partitionBy("grp", *dims))).checkpoint()
+
+
+def _exact(stored: DataFrame, asked: DataFrame, dims: Sequence[str], most: int, region_rows: int) -> DataFrame:
+    """``place, neighbor_id, distance`` for each asking place: at least its ``most`` nearest stored points."""
+    spark, count = stored.sparkSession, stored.count()
+    draw = F.xxhash64("id")
+    sample = stored.orderBy(draw).limit(SAMPLE_ROWS).toPandas() if count > region_rows else stored.limit(0).toPandas()
+    tree = spark.sparkContext.broadcast(fit_coarse_tree(sample, dims, count / max(1, len(sample)), region_rows))
+
+    @F.pandas_udf("long")
+    def region(groups: pd.Series, points: pd.DataFrame) -> pd.Series:
+        return pd.Series(tree.value.region(groups, points.to_numpy()))
+
+    spot = region("grp", F.struct(*dims)) if tree.value.roots else F.lit(NO_REGION).cast("long")
+    stored = stored.withColumn("region", spot)
+    asked = asked.withColumn("region", spot)
+    first = search_regions(stored, asked.withColumn("reach", F.lit(float("inf"))), dims, most)
+    if not tree.value.roots:
+        return first
+    first = first.checkpoint()
+    boxes = stored.groupBy("grp", "region").agg(*[F.min(d).alias(f"low_{d}") for d in dims], *[F.max(d).alias(f"high_{d}") for d in dims]).toPandas()
+    boxes = spark.sparkContext.broadcast({group: (rows["region"].to_numpy(), rows[[f"low_{d}" for d in dims]].to_numpy(), rows[[f"high_{d}" for d in dims]].to_numpy())
+                                          for group, rows in boxes.groupby("grp")})
+
+    @F.pandas_udf("array<long>")
+    def others(groups: pd.Series, own: pd.Series, reach: pd.Series, points: pd.DataFrame) -> pd.Series:
+        found = pd.Series([[]] * len(groups), dtype=object)
+        for group, rows in groups.groupby(groups).indices.items():
+            regions, low, high = boxes.value[group]
+            for part in np.array_split(rows, len(rows) // 500 + 1):
+                near = gaps(low, high, points.to_numpy()[part]) <= reach.to_numpy()[part, None]
+                near &= regions != own.to_numpy()[part, None]
+                for row, hits in zip(part, near):
+                    found[row] = regions[hits].tolist()
+        return found
+
+    # A place that found fewer than it wants goes to all regions of its group.
+    reach = first.groupBy("place").agg(F.when(F.count("*") >= most, F.max("distance")).otherwise(float("inf")).alias("reach"))
+    onward = (asked.join(reach.withColumnRenamed("place", "id"), "id")
+              .withColumn("region", F.explode(others("grp", "region", "reach", F.struct(*dims)))))
+    return first.unionByName(search_regions(stored, onward, dims, most))
+
+
+def _per_point(base: DataFrame, near: DataFrame, found: DataFrame, id_col: str, dims: Sequence[str], k: int) -> DataFrame:
+    """From the neighbours of each place to those of each point there, itself left out."""
+    nearest_first = F.array_sort(F.collect_set(F.struct("distance", "neighbor_id")))
+    lists = found.groupBy("place").agg(F.slice(nearest_first, 1, k + 1).alias("found"))
+    places = near.where("id = place").join(lists, "place").select("grp", *dims, "found")
+    others = F.slice(F.filter("found", lambda n: n["neighbor_id"] != F.col("id")), 1, k)
+    return (base.join(places, ["grp", *dims]).select("id", F.posexplode(others).alias("at", "n"))
+            .select(F.col("id").alias(id_col), (F.col("at") + 1).alias("rank"), "n.neighbor_id", "n.distance"))
 
 
 def exact_knn(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str], k: int,
-              grid_dims: int | None = None, radius: float | None = None, max_rounds: int = 64,
-              rotate: bool = True) -> DataFrame:
+              region_rows: int = REGION_ROWS) -> DataFrame:
     """The k nearest other points of each point within its group, by Euclidean distance over ``dims``.
 
-    Ties are broken by the smaller neighbour id. Returns ``id, rank, neighbor_id,
-    distance`` (fewer than k rows for a point whose group is smaller than k+1).
-    Points must have non-null ``dims``. The grid uses ``grid_dims`` coordinates;
-    with ``rotate`` and fewer grid dimensions than ``dims``, points are first
-    expressed in their principal axes (a rotation, so distances are unchanged)
-    and the grid takes the highest-variance ones, which prunes far more
-    candidates than raw coordinates do.
+    Ties go to the smaller neighbour id. Returns ``id, rank, neighbor_id,
+    distance``, fewer than k rows for a point whose group is smaller than k+1.
+    Points with a null id, group or coordinate take no part. Ids are integers.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    g = min(grid_dims or len(dims), len(dims))
-    base = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("grp"),
-                         *[F.col(d).cast("double").alias(d) for d in dims])
-    if rotate and g < len(dims):
-        axes = principal_axes(base, dims)
-        coords = [f"_pc{a}" for a in range(len(dims))]
-        base = base.select("id", "grp", *[
-            functools.reduce(lambda x, y: x + y, [F.col(d) * F.lit(float(axes[i, a])) for i, d in enumerate(dims)])
-            .alias(coords[a]) for a in range(len(dims))])
-        dims = coords
-    base = base.checkpoint()
-    start, _ = _start_radius(base, dims, k)
-    r = radius or start
-    diam = base.groupBy("grp").agg(F.sqrt(functools.reduce(
-        lambda a, b: a + b, [F.pow(F.max(d) - F.min(d), 2) for d in dims])).alias("diam"))
-    # Up to k+1 smallest ids per location: enough for any query, whatever the pile size.
-    located = top_k_per_group(base, ["grp", *dims], [F.asc("id")], k + 1, rank_name="_loc").drop("_loc")
-    located = located.checkpoint()
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=g)])
-    pending = base.join(diam, on="grp")
-    done: list[DataFrame] = []
-    for _ in range(max_rounds):
-        cells = [F.floor(F.col(d) / F.lit(r)).cast("long") for d in dims[:g]]
-        data = located.select(F.col("grp"), F.col("id").alias("neighbor_id"),
-                              *[F.col(d).alias(f"n_{d}") for d in dims],
-                              *[c.alias(f"_c{i}") for i, c in enumerate(cells)])
-        queries = pending.select("grp", "id", "diam", *[F.col(d).alias(f"q_{d}") for d in dims],
-                                 *[c.alias(f"_b{i}") for i, c in enumerate(cells)],
-                                 F.explode(offsets).alias("_off"))
-        queries = queries.select("grp", "id", "diam", *[f"q_{d}" for d in dims],
-                                 *[(F.col(f"_b{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(g)])
-        pairs = (queries.join(data, on=["grp", *[f"_c{i}" for i in range(g)]])
-                 .where(F.col("neighbor_id") != F.col("id"))
-                 .select("id", "diam", "neighbor_id", _distance(dims).alias("distance"))
-                 # A group no wider than the radius is seen whole, so its farthest pairs count as well.
-                 .where((F.col("diam") <= F.lit(r)) | (F.col("distance") <= F.lit(r * (1 - 1e-9)))))
-        w = Window.partitionBy("id")
-        ranked = (pairs.withColumn("_found", F.count(F.lit(1)).over(w))
-                  .withColumn("rank", F.row_number().over(w.orderBy("distance", "neighbor_id"))))
-        final = (ranked.where(((F.col("_found") >= k) | (F.col("diam") <= F.lit(r))) & (F.col("rank") <= k))
-                 .select("id", F.col("rank").cast("int"), "neighbor_id", "distance")).checkpoint()
-        done.append(final)
-        pending = (pending.where(F.col("diam") > F.lit(r))
-                   .join(final.select("id").distinct(), on="id", how="left_anti")).checkpoint()
-        if pending.isEmpty():
-            break
-        r *= 2.0
-    else:
-        raise RuntimeError("nearest-neighbour search did not converge")
-    out = functools.reduce(lambda a, b: a.unionByName(b), done)
-    return out.withColumnRenamed("id", id_col)
+    base, near = _places(points, id_col, group_col, dims, k)
+    found = _exact(near, near.where("id = place"), dims, k + 1, region_rows)
+    return _per_point(base, near, found, id_col, dims, k)
+
+
+def _bucket(dims: Sequence[str], line: Sequence[float], width: float) -> Column:
+    """The stretch of ``width`` in which a point falls along a line."""
+    return F.floor(sum((F.col(d) * float(a) for d, a in zip(dims, line)), F.lit(0.0)) / width)
 
 
 def approx_knn(points: DataFrame, id_col: str, group_col: str, dims: Sequence[str], k: int,
-               bucket_length: float, threshold: float, tables: int = 4, seed: int = 30) -> DataFrame:
-    """Approximate k nearest neighbours: candidate pairs from random-projection LSH buckets.
+               bucket_length: float, tables: int = 4, seed: int = 30) -> DataFrame:
+    """As ``exact_knn``, but neighbours come from hash buckets along ``tables`` random lines, each of a group's own.
 
-    Pairs farther apart than ``threshold`` or in different groups are never
-    returned; within that, the k closest candidates win (ties by id). Good
-    for inputs too large for exact search; recall depends on the bucket length
-    and the number of hash tables.
+    There is no limit to a neighbour's distance. Points that find fewer than k
+    neighbours in their buckets, as isolated ones do, are searched exactly.
+    Longer buckets find more true neighbours and compare more.
     """
-    vec = VectorAssembler(inputCols=list(dims), outputCol="_v").transform(
-        points.select(F.col(id_col).alias("id"), F.col(group_col).alias("grp"), *dims))
-    model = BucketedRandomProjectionLSH(inputCol="_v", outputCol="_h", bucketLength=bucket_length,
-                                        numHashTables=tables, seed=seed).fit(vec)
-    joined = model.approxSimilarityJoin(vec, vec, threshold, distCol="distance")
-    pairs = joined.select(F.col("datasetA.id").alias("id"), F.col("datasetA.grp").alias("grp"),
-                          F.col("datasetB.id").alias("neighbor_id"), F.col("datasetB.grp").alias("ngrp"),
-                          "distance").where((F.col("grp") == F.col("ngrp")) & (F.col("id") != F.col("neighbor_id")))
-    top = top_k_per_group(pairs.dropDuplicates(["id", "neighbor_id"]), ["id"],
-                          [F.asc("distance"), F.asc("neighbor_id")], k)
-    return top.select(F.col("id").alias(id_col), F.col("rank").cast("int"), "neighbor_id", "distance")
+    base, near = _places(points, id_col, group_col, dims, k)
+    lines = np.random.default_rng(seed).normal(size=(tables, len(dims)))
+    lines /= np.linalg.norm(lines, axis=1, keepdims=True)
+    # The number of the line is part of the bucket.
+    keys = F.array(*[_bucket(dims, line, bucket_length) * tables + n for n, line in enumerate(lines)])
+    hashed = near.withColumn("region", F.explode(keys))
+    asked = hashed.where("id = place").withColumn("reach", F.lit(float("inf")))
+    found = search_regions(hashed, asked, dims, k + 1).distinct().checkpoint()
+    enough = found.groupBy("place").count().where(F.col("count") > k).select(F.col("place").alias("id"))
+    few = near.where("id = place").join(enough, "id", "left_anti")
+    found = found.unionByName(_exact(near, few, dims, k + 1, REGION_ROWS))
+    return _per_point(base, near, found, id_col, dims, k)
 
 
 def median_of_neighbors(neighbors: DataFrame, values: DataFrame, id_col: str, columns: Sequence[str],

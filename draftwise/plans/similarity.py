@@ -30,7 +30,7 @@ def standardized_measurements(combines: DataFrame) -> DataFrame:
 def similar_prospect_comps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each eligible participant, the k most similar others of the same position group."""
     z = standardized_measurements(tables.combines(spark, data_dir))
-    comps = exact_knn(z, "entry_id", "position_group", MEASUREMENTS, k, grid_dims=4)
+    comps = exact_knn(z, "entry_id", "position_group", MEASUREMENTS, k)
     return comps.select("entry_id", "rank", "neighbor_id", "distance")
 
 
@@ -57,17 +57,15 @@ def knn_combine_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return _fill_from(entries, neighbors)
 
 
-def knn_combine_imputation_approx(spark: SparkSession, data_dir: str, k: int = 5,
-                                  bucket_length: float = 20.0, threshold: float = 80.0) -> DataFrame:
-    """As ``knn_combine_imputation`` but with neighbours from LSH buckets, for inputs too large for exact search.
+def knn_combine_imputation_approx(spark: SparkSession, data_dir: str, k: int = 5, bucket_length: float = 20.0) -> DataFrame:
+    """As ``knn_combine_imputation`` but with neighbours from hash buckets, for inputs too large for exact search.
 
-    With buckets 20 units wide (inches and pounds) and four hash tables, about 98% of the imputed
-    cells equal the exact job's on the test tables; denser data allows narrower buckets.
+    Every participant gets as many neighbours as in the exact job, though not always the nearest ones.
+    ``bucket_length`` is in inches and pounds; denser data allows shorter buckets.
     """
     entries = sized_entries(tables.combines(spark, data_dir))
     located = entries.na.drop(subset=["position_group", "height_in", "weight"])
-    neighbors = approx_knn(located, "entry_id", "position_group", ["height_in", "weight"], k,
-                           bucket_length=bucket_length, threshold=threshold)
+    neighbors = approx_knn(located, "entry_id", "position_group", ["height_in", "weight"], k, bucket_length=bucket_length)
     return _fill_from(entries, neighbors)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from draftwise.operators.neighbors import exact_knn
+from draftwise.operators.neighbors import approx_knn, build_leaves, exact_knn, nearest
 from draftwise.plans import similarity as S
 from draftwise.sources import tables
 
@@ -102,20 +102,40 @@ def test_identity_clusters_equal_union_find(spark, request, tables_fixture):
     assert got == {i: (c, size[c]) for i, c in comp.items()}
 
 
-def test_lsh_imputation_agrees_with_exact_on_most_cells(spark, sf001):
+def test_hashed_imputation_agrees_with_exact_on_most_cells(spark, sf001):
     raw = {r[0]: tuple(r[4:]) for r in S.sized_entries(tables.combines(spark, sf001)).collect()}
     exact = {r[0]: tuple(r[1:]) for r in S.knn_combine_imputation(spark, sf001).collect()}
     approx = {r[0]: tuple(r[1:]) for r in S.knn_combine_imputation_approx(spark, sf001).collect()}
     assert set(exact) == set(approx)
-    imputed = [(a, b) for key in exact for a, b, seen in zip(exact[key], approx[key], raw[key])
-               if seen is None and a is not None]
-    same = sum(b is not None and math.isclose(a, b) for a, b in imputed)
-    assert imputed and same / len(imputed) >= 0.95
+    cells = [(a, b) for key in exact for a, b, seen in zip(exact[key], approx[key], raw[key]) if seen is None]
+    filled = [(a, b) for a, b in cells if a is not None]
+    assert filled and sum(b is not None and math.isclose(a, b) for a, b in filled) / len(filled) >= 0.95
+    assert sum(b is None for a, b in filled) <= 0.01 * len(filled)
 
 
-def test_neighbours_are_complete_when_a_group_is_as_wide_as_the_radius(spark):
-    rows = [(1, "a", 0.0, 0.0), (2, "a", 4.0, 0.0), (3, "a", 0.0, 4.0), (4, "a", 4.0, 4.0), (5, "b", 0.0, 0.0), (6, "b", 4.0, 4.0)]
+def test_isolated_points_have_hashed_neighbours_too(spark):
+    rows = [(i, "a", float(i), 0.0) for i in range(20)] + [(100, "a", 5000.0, 9.0), (101, "a", -700.0, 800.0), (200, "b", 0.0, 0.0), (201, "b", 1e6, 0.0)]
     points = spark.createDataFrame(rows, "id long, grp string, x double, y double")
-    for radius in (None, 32 ** 0.5):
-        found = exact_knn(points, "id", "grp", ["x", "y"], 5, radius=radius).groupBy("id").count().collect()
-        assert {r["id"]: r["count"] for r in found} == {1: 3, 2: 3, 3: 3, 4: 3, 5: 1, 6: 1}
+    found = approx_knn(points, "id", "grp", ["x", "y"], 3, bucket_length=5.0).toPandas()
+    assert found.groupby("id").size().to_dict() == {i: 1 if i >= 200 else 3 for i, *_ in rows}
+    assert found[found.id == 100].neighbor_id.tolist() == [19, 18, 17]
+
+
+def test_groups_cut_into_many_regions_equal_brute_force(spark):
+    draw = np.random.default_rng(3)
+    spread = draw.normal(size=(1500, 3)).round(1)  # rounded, so that many distances are equal
+    spread[:400] = spread[0]
+    rows = [(i, "ab"[i % 7 == 0], *map(float, row)) for i, row in enumerate(spread)] + [(5000, "c", 0.0, 0.0, 0.0), (5001, "a", None, 0.0, 0.0), (5002, None, 0.0, 0.0, 0.0)]
+    points = spark.createDataFrame(rows, "entry_id long, position_group string, x double, y double, z double").repartition(5)
+    want = brute_knn(points.na.drop().toPandas(), ["x", "y", "z"], 5)
+    for region_rows in (20, 300, 10_000):
+        assert close(sorted(map(tuple, exact_knn(points, "entry_id", "position_group", ["x", "y", "z"], 5, region_rows).collect())), want)
+
+
+def test_few_points_of_a_group_are_compared():
+    points = np.random.default_rng(4).normal(size=(15_000, 7))
+    leaves = build_leaves(points, np.arange(15_000))
+    distances, ids, compared = nearest(leaves, points[:500], np.full(500, np.inf), 6)
+    away = np.sqrt(((points[:500, None] - points[None]) ** 2).sum(-1))
+    assert np.allclose(distances, np.sort(away, axis=1)[:, :6]) and (ids[:, 0] == np.arange(500)).all()
+    assert compared < 0.1 * away.size
