@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.positions import class_rank
+from draftwise.operators.fingerprint import chained_groups
 from draftwise.operators.reshape import first_row_by, sum_columns, sum_exprs, top_k_per_group
 from draftwise.session import workspace
 from draftwise.sources import store, tables
@@ -58,17 +59,6 @@ def _fold(state: DataFrame | None, season: DataFrame) -> DataFrame:
     return merged.groupBy("player_code").agg(*aggs).select("player_code", "year", *STAT_COLUMNS)
 
 
-def folded_seasons(spark: SparkSession, state_root: str) -> dict[int, str]:
-    """Committed folds under ``state_root``: season -> stored totals folder."""
-    done: dict[int, str] = {}
-    for name in store.list_children(spark, state_root):
-        if name.startswith("season-"):
-            path = f"{state_root.rstrip('/')}/{name}"
-            if store.is_committed(spark, path):
-                done[int(name.split("-")[1])] = path
-    return done
-
-
 def _stored_season_totals(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """Per (player, season) totals from one scan of the lines, stored by season for this run."""
     path = f"{state_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}/season_totals"
@@ -80,31 +70,33 @@ def _stored_season_totals(spark: SparkSession, lines: DataFrame, state_root: str
 def fold_careers(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """Fold season totals into stored career totals, one season at a time, in ascending order.
 
-    Each run computes season totals in a single scan of the lines and stores
-    them partitioned by season, so each fold reads one season's partition
-    plus the previous totals. After each season the new totals are written to a new folder
-    named after the season (``season-YYYY-<attempt>``); the commit marker Spark
-    writes on success records that the season is folded. A rerun resumes
-    after the latest committed season and reads later seasons only, so a stop between or during folds never
-    counts a season twice. Reading each fold back from storage keeps the plan
-    short however many seasons there are.
+    The totals after a season are stored under a name made from the content of
+    that season and of all before it. A later run takes up the last season
+    whose name still holds, whether the run before was stopped or new seasons
+    were added, and folds from the first changed season on when late lines have
+    arrived or the table was replaced. So nothing is counted twice or missed.
+
+    Season totals come from a single scan of the seasons to fold and are stored
+    by season, so each fold reads one season's partition plus the previous
+    totals. Reading each fold back from storage keeps the plan short however
+    many seasons there are.
     """
-    done = folded_seasons(spark, state_root)
-    last = max(done) if done else None
-    state = spark.read.parquet(done[last]) if last is not None else None
-    later = lines if last is None else lines.where(F.col("year") > last)
-    seasons_table = _stored_season_totals(spark, later, state_root)
-    for year in sorted(r["year"] for r in seasons_table.select("year").distinct().collect()):
-        path = f"{state_root.rstrip('/')}/season-{year:04d}-{uuid.uuid4().hex[:8]}"
-        store.write_new(_fold(state, seasons_table.where(F.col("year") == year)), path)
-        state = spark.read.parquet(path)
+    seasons = [(year, f"{state_root.rstrip('/')}/season-{year:04d}-{name}") for year, name in chained_groups(lines, "year")]
+    folded = [at for at, (_, root) in enumerate(seasons, start=1) if store.current_snapshot(spark, root)]
+    first = max(folded, default=0)
+    state = store.read_table(spark, seasons[first - 1][1]) if first else None
+    if first < len(seasons):
+        totals = _stored_season_totals(spark, lines.where(F.col("year") >= seasons[first][0]), state_root)
+        for year, root in seasons[first:]:
+            store.replace_table(_fold(state, totals.where(F.col("year") == year)), root)
+            state = store.read_table(spark, root)
     if state is None:
         return career_totals(lines.where(F.lit(False)))
     return state.select("player_code", "year", *STAT_COLUMNS)
 
 
 def career_stat_fold(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    """Career totals per player, folded season by season; a later call for the same input goes on where this one ended."""
+    """Career totals per player, folded season by season; a later call for the same table folds only what has changed."""
     root = state_root or workspace(spark, "state", "career_fold", store.input_id(spark, tables.table_path(data_dir, "game_stats")))
     return fold_careers(spark, tables.game_stats(spark, data_dir), root)
 

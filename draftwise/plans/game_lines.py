@@ -67,7 +67,7 @@ def game_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_current_lines(tables.game_stats(spark, data_dir))
 
 
-def _current_sql(source: str) -> str:
+def current_lines_sql(source: str) -> str:
     picks = ", ".join(f"max({c}) FILTER (WHERE loaded_at = m) AS {c}" for c in [*STAT_COLUMNS, "year"])
     return f"""
 WITH t AS (SELECT *, max(loaded_at) OVER (PARTITION BY player_code, game_code) AS m FROM {source})
@@ -76,7 +76,7 @@ SELECT player_code, game_code, {', '.join(c for c in STAT_COLUMNS)}, year, loade
 """
 
 
-GAME_LINES_CURRENT_SQL = _current_sql("game_stats")
+GAME_LINES_CURRENT_SQL = current_lines_sql("game_stats")
 
 
 def restatements(lines: DataFrame) -> DataFrame:

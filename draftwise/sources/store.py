@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,17 +37,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def input_id(spark: SparkSession, path: str) -> str:
-    """A name for an input under which a job can keep its state.
+    """A name for an input, by its path, under which a job can keep its state.
 
-    A folder may grow and is known by its path. A single file that was
-    replaced is another input, so its length and time of change count as well.
+    What lies there may grow or be replaced, so the state has to tell by itself
+    whether it still fits.
     """
     fs, jpath = _fs(spark, path)
-    status = fs.getFileStatus(jpath)
-    parts = [str(status.getPath())]
-    if status.isFile():
-        parts += [str(status.getLen()), str(status.getModificationTime())]
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+    return hashlib.sha256(str(fs.getFileStatus(jpath).getPath()).encode()).hexdigest()[:16]
+
+
+def files_under(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modificationTime`` of every data file under a file, folder or glob; contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
@@ -92,3 +95,22 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     return spark.read.parquet(path)
+
+
+def made_once(spark: SparkSession, root: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``root``; made and stored first unless an earlier run has completed it."""
+    if current_snapshot(spark, root) is None:
+        replace_table(make(), root)
+    return read_table(spark, root)
+
+
+def create_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the first version of the table at ``root``; refuses a table that exists.
+
+    If the write fails, there is still no table.
+    """
+    spark = df.sparkSession
+    if current_snapshot(spark, root) is not None:
+        raise FileExistsError(f"there is a table at {root}")
+    replace_table(df, root, partition_by)
+    return spark.read.schema(df.schema).parquet(current_snapshot(spark, root)).select(*df.columns)

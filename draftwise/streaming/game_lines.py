@@ -12,8 +12,9 @@ under its batch id, so replays are harmless; a failed write leaves no visible
 files, because Spark commits files only when the job succeeds.
 
 A job keeps its state in one folder per input, so calling it again goes on
-with what has arrived since. Set ``draftwise.workspace`` to keep that folder
-beyond the application.
+with what has arrived since. If a file that it has read is gone or was
+replaced, it starts anew. Set ``draftwise.workspace`` to keep that folder beyond
+the application.
 """
 
 from __future__ import annotations
@@ -91,10 +92,32 @@ def _state_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return workspace(spark, "streams", job, store.input_id(spark, tables.table_path(data_dir, "game_stats")))
 
 
-def _run(query: StreamingQuery) -> None:
+def _note_files(spark: SparkSession, source: str, state: str) -> None:
+    store.replace_table(store.files_under(spark, source), f"{state}/files")
+
+
+def continued_state(spark: SparkSession, source: str, root: str) -> str:
+    """The newest state under ``root`` if all files that it has read are still as they were, else a new one.
+
+    A stream never reads a path twice, so it would miss a replaced file and keep what a removed one gave.
+    """
+    states = [name for name in store.list_children(spark, root) if name.startswith("state-")]
+    state = f"{root}/{states[-1]}" if states else None
+    # A state without a list of files was stopped before it read any.
+    if state and store.current_snapshot(spark, f"{state}/files"):
+        changed = store.read_table(spark, f"{state}/files").join(store.files_under(spark, source), ["path", "length", "modificationTime"], "left_anti")
+        state = None if not changed.isEmpty() else state
+    state = state or f"{root}/state-{len(states):06d}"
+    _note_files(spark, source, state)
+    return state
+
+
+def _run(query: StreamingQuery, spark: SparkSession, source: str, state: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    # Files may have come in while it ran.
+    _note_files(spark, source, state)
 
 
 def season_totals_stream(lines: DataFrame, late_days: int = 30) -> DataFrame:
@@ -110,12 +133,13 @@ SEASON_TOTAL_COLUMNS = ["lines", *STAT_COLUMNS]
 def run_season_totals(spark: SparkSession, source: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-player season totals from the stream; each micro-batch logs the totals it changed."""
-    checkpoint, target = f"{root}/checkpoint", f"{root}/table"
+    state = continued_state(spark, source, root)
+    checkpoint, target = f"{state}/checkpoint", f"{state}/table"
     totals = season_totals_stream(line_stream(spark, source, max_files_per_trigger))
     latest = latest_by(["player_code", "year"], SEASON_TOTAL_COLUMNS)
     query = (totals.writeStream.outputMode("update").foreachBatch(append_to_log(target, latest))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    _run(query, spark, source, state)
     return latest(read_changes(spark, target))
 
 
@@ -133,11 +157,12 @@ def run_line_dedup(spark: SparkSession, source: str, root: str,
     log. Deduplication state covers every distinct line seen (no watermark),
     because identical copies may arrive at any distance from each other.
     """
-    checkpoint, target = f"{root}/checkpoint", f"{root}/table"
+    state = continued_state(spark, source, root)
+    checkpoint, target = f"{state}/checkpoint", f"{state}/table"
     distinct = line_stream(spark, source, max_files_per_trigger).dropDuplicates()
     query = (distinct.writeStream.outputMode("append").format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    _run(query, spark, source, state)
     return spark.read.parquet(target).select(*GAME_LINE_COLUMNS)
 
 
@@ -156,14 +181,15 @@ def run_current_upsert(spark: SparkSession, source: str, root: str,
     associative, so resolving the log gives the same table whatever the
     batch boundaries, replays or restarts.
     """
-    checkpoint, target = f"{root}/checkpoint", f"{root}/table"
+    state = continued_state(spark, source, root)
+    checkpoint, target = f"{state}/checkpoint", f"{state}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_to_log(target, current_lines)(resolve_current_lines(batch), batch_id)
 
     query = (line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    _run(query, spark, source, state)
     return current_lines(read_changes(spark, target))
 
 
@@ -182,7 +208,8 @@ def run_weekly_counts(spark: SparkSession, source: str, root: str, max_files_per
     ``watermark`` (e.g. ``"14 days"``) state for closed windows is dropped and
     lines later than the watermark are ignored.
     """
-    checkpoint, target = f"{root}/checkpoint", f"{root}/table"
+    state = continued_state(spark, source, root)
+    checkpoint, target = f"{state}/checkpoint", f"{state}/table"
     lines = line_stream(spark, source, max_files_per_trigger)
     if watermark:
         lines = lines.withWatermark("loaded_at", watermark)
@@ -191,7 +218,7 @@ def run_weekly_counts(spark: SparkSession, source: str, root: str, max_files_per
     latest = latest_by(["window_start", "player_code"], ["lines"])
     query = (per_player.writeStream.outputMode("update").foreachBatch(append_to_log(target, latest))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    _run(query, spark, source, state)
     return latest(read_changes(spark, target)).groupBy("window_start").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("players"))
 
 

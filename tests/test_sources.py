@@ -9,6 +9,7 @@ from table_checks import assert_matches_sql, spark_rows
 from pyspark.sql import functions as F
 
 from draftwise.operators import clean
+from draftwise.operators.fingerprint import content_fingerprint
 from draftwise.operators.split import stratified_split
 from draftwise.plans import careers, game_lines
 from draftwise.sources import files, store, tables
@@ -57,17 +58,34 @@ def test_normalize_columns_rejects_collisions(spark):
     assert files.normalize_columns(spark.createDataFrame([(1,)], "`Pass/Att` int")).columns == ["pass_att"]
 
 
-def test_fold_resumes_after_a_stop_without_double_counting(spark, sf001):
+def folded(spark, root):
+    return {name for name in store.list_children(spark, root) if name.startswith("season-") and store.current_snapshot(spark, f"{root}/{name}")}
+
+
+def test_fold_goes_on_after_a_stop_and_folds_changed_seasons_again(spark, sf001):
     root = tempfile.mkdtemp(prefix="draftwise-fold-")
     lines = tables.game_stats(spark, sf001)
-    early = lines.where(F.col("year") <= 2008)
-    careers.fold_careers(spark, early, root)
-    folded = careers.folded_seasons(spark, root)
-    assert max(folded) == 2008
+    # Lines of 2009 that come in late, and all of the last seasons.
+    late = (F.col("year") == 2009) & (F.col("game_code") % 7 == 0) | (F.col("year") > 2010)
+    careers.fold_careers(spark, lines.where(~late), root)
+    first = folded(spark, root)
     final = careers.fold_careers(spark, lines, root)
     assert_matches_sql(final, sf001, careers.CAREER_STAT_FOLD_SQL)
-    rerun = careers.fold_careers(spark, lines, root)
-    assert spark_rows(rerun) == spark_rows(final)
+    added = sorted(name.split("-")[1] for name in folded(spark, root) - first)
+    assert added == ["2009", "2010", "2011", "2012", "2013"]
+    everything = folded(spark, root)
+    assert spark_rows(careers.fold_careers(spark, lines, root)) == spark_rows(final) and folded(spark, root) == everything
+    replaced = lines.where((F.col("year") == 2006) & (F.col("player_code") != 999)).withColumn("rush_td", F.lit(1))
+    assert spark_rows(careers.fold_careers(spark, replaced, root)) == spark_rows(careers.career_totals(replaced))
+    assert careers.fold_careers(spark, lines.limit(0), root).count() == 0
+
+
+def test_fingerprints_notice_values_copies_and_nulls(spark):
+    def mark(rows):
+        return spark.createDataFrame(rows, "a int, b int").repartition(3).agg(content_fingerprint(["a", "b"])).first()[0]
+    rows = [(1, None), (2, 3), (2, 3)]
+    assert mark(rows) == mark(rows[::-1])
+    assert len({mark(rows), mark([(None, 1), (2, 3), (2, 3)]), mark(rows[:2]), mark([(1, None), (1, None), (2, 3)]), mark([(1, 2), (3, 2), (2, 3)])}) == 5
 
 
 def test_split_quotas_and_partition_independence(spark):

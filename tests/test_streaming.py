@@ -8,7 +8,7 @@ import pytest
 from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
-from draftwise.plans.careers import CAREER_STAT_FOLD_SQL, career_stat_fold, folded_seasons
+from draftwise.plans.careers import CAREER_STAT_FOLD_SQL, career_stat_fold
 from draftwise.plans.game_lines import GAME_LINES_CURRENT_SQL
 from draftwise.streaming import game_lines as S
 
@@ -59,7 +59,15 @@ def test_stream_over_odd_tables(spark, odd, job, sql):
 
 def test_a_job_called_again_goes_on_from_its_state(spark, odd):
     first = career_stat_fold(spark, odd)
-    root = first.inputFiles()[0].rsplit("/season-", 1)[0]
-    before = folded_seasons(spark, root)
-    assert_matches_sql(career_stat_fold(spark, odd), odd, CAREER_STAT_FOLD_SQL)
-    assert before and folded_seasons(spark, root) == before
+    again = career_stat_fold(spark, odd)
+    assert_matches_sql(again, odd, CAREER_STAT_FOLD_SQL)
+    assert again.inputFiles() == first.inputFiles()
+
+
+@pytest.mark.parametrize("run, sql", RUNS, ids=[r.__name__ for r, _ in RUNS])
+def test_a_replaced_file_starts_the_stream_anew(spark, odd, season_files, run, sql):
+    source, root = tempfile.mkdtemp(prefix="draftwise-src-"), tempfile.mkdtemp(prefix="draftwise-stream-")
+    season_files[0].write.mode("overwrite").parquet(f"{source}/lines")
+    run(spark, f"{source}/lines", root)
+    spark.read.parquet(f"{odd}/game_stats.parquet").write.mode("overwrite").parquet(f"{source}/lines")
+    assert_matches_sql(run(spark, f"{source}/lines", root), odd, sql)
