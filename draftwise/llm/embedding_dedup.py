@@ -27,9 +27,16 @@ CHUNK_BITS, CODE_BITS = 8, 64
 
 
 def fit_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and rotation (at most 64 columns) of iterative quantisation (Gong and Lazebnik, 2011) for unit vectors."""
-    centre = sample.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov((sample - centre).T).reshape(len(centre), -1))
+    """Centre and rotation (at most 64 columns) of iterative quantisation (Gong and Lazebnik, 2011) for unit vectors.
+
+    The centre is drawn back towards 0 until nearly all vectors are well away
+    from it; around a centre in their midst, near vectors would lie on opposite sides.
+    """
+    mean = sample.mean(axis=0)
+    centre = next(share * mean for share in np.linspace(1, 0, 21)
+                  if share == 0 or np.quantile(np.linalg.norm(sample - share * mean, axis=1), 0.1) >= 0.7)
+    spread = np.cov((sample - centre).T).reshape(len(centre), -1) if len(sample) > 1 else np.eye(len(centre))
+    _, axes = np.linalg.eigh(spread)
     axes = axes[:, ::-1][:, :64]
     projected = (sample - centre) @ axes
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0]
@@ -46,15 +53,26 @@ def fit_code(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return fitted[0][0], np.hstack([rotation for _, rotation in fitted])[:, :CODE_BITS]
 
 
-def chunks(vector: Column, centre: np.ndarray, rotation: np.ndarray) -> Column:
-    """The code of each vector as an array of chunks of ``CHUNK_BITS`` bits."""
+def fit_codes(sample: pd.Series) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The code of each length that the sampled vectors have."""
+    codes = {}
+    for length, vectors in sample.groupby(sample.str.len()):
+        rows = stack(vectors)
+        codes[int(length)] = fit_code(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+    return codes
+
+
+def chunks(vector: Column, codes: dict[int, tuple[np.ndarray, np.ndarray]]) -> Column:
+    """The code of each vector as an array of chunks of ``CHUNK_BITS`` bits. Lengths too rare to be sampled are only rotated."""
     @F.pandas_udf("array<int>")
     def coded(vectors: pd.Series) -> pd.Series:
-        if vectors.empty:
-            return pd.Series([], dtype=object)
-        rows = stack(vectors)
-        signs = (rows / np.linalg.norm(rows, axis=1, keepdims=True) - centre) @ rotation > 0
-        return pd.Series(list(np.packbits(signs, axis=1).astype(np.int32)))
+        found = pd.Series([None] * len(vectors), dtype=object)
+        for length, at in vectors.groupby(vectors.str.len()).indices.items():
+            rows = stack(vectors.iloc[at])
+            centre, rotation = codes.get(int(length)) or fit_code(np.zeros((1, int(length))))
+            signs = (rows / np.linalg.norm(rows, axis=1, keepdims=True) - centre) @ rotation > 0
+            found.iloc[at] = list(np.packbits(signs, axis=1).astype(np.int32))
+        return found
     return coded(vector)
 
 
@@ -101,8 +119,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """One row per row: ``vec_id``, ``n_links`` (others with the same label and a cosine of at least ``least``) and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links. Rows without a
-    label or a usable vector link with nothing. The rotation is fitted on at
-    most ``sample`` vectors; all are coded and compared. ``tasks`` groups of
+    label or a usable vector link with nothing, nor do vectors of different
+    lengths. The rotation is fitted on at most ``sample`` vectors; all are coded
+    and compared. ``tasks`` groups of
     buckets must each fit in a worker's memory.
     """
     checkpoint_root(vectors.sparkSession)
@@ -112,14 +131,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     known = sample_rows(distinct.select("id", "vector"), "id", sample)
     if known.empty:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    known = stack(known["vector"])
-    centre, rotation = fit_code(known / np.linalg.norm(known, axis=1, keepdims=True))
-    coded = distinct.withColumn("code", chunks(F.col("vector"), centre, rotation))
+    coded = distinct.withColumn("code", chunks(F.col("vector"), fit_codes(known["vector"])))
     # Each vector is also a guest where one more bit of its chunk is set, so of two chunks one bit apart one visits the other.
     visited = F.array_distinct(F.transform(F.sequence(F.lit(-1), F.lit(CHUNK_BITS - 1)), lambda bit: F.when(bit < 0, F.col("value")).otherwise(
         F.col("value").bitwiseOR(F.pow(F.lit(2), bit).cast("int")))))
     entries = (coded.select("*", F.posexplode("code").alias("place", "value")).select("*", F.explode(visited).alias("at"))
-               .withColumns({"bucket": F.xxhash64("label", "place", "at"), "home": F.col("at") == F.col("value")}))
+               .withColumns({"bucket": F.xxhash64("label", F.size("vector"), "place", "at"), "home": F.col("at") == F.col("value")}))
     found = (entries.select("id", "copies", "vector", "code", "bucket", "place", "home", F.pmod("bucket", F.lit(tasks)).alias("task"))
              .groupBy("task").applyInPandas(_bucket_search(least), "id long, links long, near long")).checkpoint()
     groups = edge_components(found, "id", "near")

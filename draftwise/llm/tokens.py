@@ -32,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_CUT = re.compile(r"(?<=[!-~])(?= [A-Za-z])")
 PIECE = 100_000
 
+# White space as the split pattern sees it, in runs so long that its look ahead would exhaust the matcher.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{1000,}")
+
 
 @functools.lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -40,6 +43,12 @@ def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
+@functools.lru_cache(maxsize=4)
+def blank_encoding(coder: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same ranks for text that is all white space, which is one match."""
+    return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=coder._mergeable_ranks, special_tokens={})
+
+
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     """``text`` in pieces of about ``size`` characters, cut at safe boundaries only.
 
@@ -56,8 +65,19 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
 
 
 def encode(coder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """The ids of a whole text as unsigned 32-bit integers; null and empty texts have none."""
-    return np.concatenate([np.array(coder.encode_ordinary(piece), "<u4") for piece in pieces(text or "")])
+    """The ids of a whole text as unsigned 32-bit integers; null and empty texts have none.
+
+    A very long run of white space is a match of its own, but for its last
+    character if text follows, which that text may take.
+    """
+    text, start, found = text or "", 0, []
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [coder.encode_ordinary(piece) for piece in pieces(text[start:run.start()])]
+        found.append(blank_encoding(coder).encode_ordinary(text[run.start():end]))
+        start = end
+    found += [coder.encode_ordinary(piece) for piece in pieces(text[start:])]
+    return np.concatenate([np.array(ids, "<u4") for ids in found])
 
 
 def decode(coder: tiktoken.Encoding, ids: np.ndarray, size: int = 1 << 20) -> Iterator[bytes]:

@@ -79,3 +79,16 @@ def test_pipeline(spark):
     for _, stage in stages:
         empty = stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_long_white_space_gives_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = tokens.encoding(file.read())
+    pick = random.Random(6)
+    for blanks in (" ", "\n", "\t\r\n ", "\u3000 ", " \x1c", "\xa0"):
+        run = "".join(pick.choices(blanks, k=3000))
+        for text in (f"ab{run}x", f"{run}  3", f"a {run}!{run}é{run}", run):
+            assert tokens.encode(coder, text).tolist() == coder.encode_ordinary(text)
+    for blank in " \n":
+        text = f"word{blank * 3_000_000}next"
+        assert b"".join(tokens.decode(coder, tokens.encode(coder, text))) == text.encode()

@@ -86,3 +86,13 @@ def test_links_at_the_limit(spark):
         table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(units)], "vec_id long, embedding array<double>, label int")
         found = near_vectors(table).toPandas().sort_values("vec_id").n_links.to_numpy()
         assert (found <= near).all() and found.sum() >= 0.998 * near.sum(), length
+
+
+def test_groups_of_one_vector_its_copies_and_other_lengths(spark):
+    schema = "vec_id long, embedding array<double>, label int"
+    for copies in (1, 3):
+        found = near_vectors(spark.createDataFrame([(i, [1.0, 2.0, 3.0], 1) for i in range(copies)], schema)).collect()
+        assert sorted(map(tuple, found)) == [(i, copies - 1, 0) for i in range(copies)]
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.001], 1), (3, [1.0, 2.0, 0.0], 1), (4, [1.0, 2.001, 0.0], 1), (5, [3.0], 1), (6, [4.0], 1), (7, [-4.0], 1)]
+    found = near_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 5), (6, 1, 5), (7, 0, 7)]
