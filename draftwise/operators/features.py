@@ -107,6 +107,22 @@ def apply_standardizer(df: DataFrame, params, columns: Sequence[str]) -> DataFra
     return df.select(*out)
 
 
+def map_deviations(df: DataFrame, values: str) -> dict[str, float]:
+    """Sample deviation of each named value over all rows of ``df``; a row without the name counts as 0."""
+    rows = df.count()
+    per_name = df.select(F.explode(values).alias("name", "value")).groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+    absent = F.lit(rows) - F.col("n")
+    squares = F.col("n") * F.col("variance") + F.pow("mean", F.lit(2)) * F.col("n") * absent / F.lit(max(1, rows))
+    return {r["name"]: r["sd"] for r in per_name.select("name", F.sqrt(squares / F.lit(max(1, rows - 1))).alias("sd")).collect()}
+
+
+def level_names(levels: Sequence, prefix: str | None = None, drop_first: bool = True) -> dict:
+    """The column that ``one_hot`` makes for each level; the first is the baseline when ``drop_first``."""
+    return {level: "_".join((f"{prefix}_{level}" if prefix else str(level)).lower().split())
+            for level in sorted(levels)[1 if drop_first else 0:]}
+
+
 def one_hot(df: DataFrame, column: str, levels: Sequence, prefix: str | None = None,
             drop_first: bool = True) -> DataFrame:
     """0/1 columns for the sorted ``levels``; the first level is the baseline when ``drop_first``.
@@ -114,12 +130,6 @@ def one_hot(df: DataFrame, column: str, levels: Sequence, prefix: str | None = N
     Null and unseen values give all zeros. Levels are passed in (collected by
     the caller from a bounded vocabulary), so the output schema is explicit.
     """
-    ordered = sorted(levels)
-    if drop_first:
-        ordered = ordered[1:]
-    cols = []
-    for level in ordered:
-        name = f"{prefix}_{level}" if prefix else str(level)
-        name = "_".join(name.lower().split())
-        cols.append(F.coalesce((F.col(column) == F.lit(level)).cast("int"), F.lit(0)).alias(name))
+    cols = [F.coalesce((F.col(column) == F.lit(level)).cast("int"), F.lit(0)).alias(name)
+            for level, name in level_names(levels, prefix, drop_first).items()]
     return df.select("*", *cols)

@@ -37,12 +37,12 @@ def pivot_college_stats(stats: DataFrame) -> DataFrame:
     """One row per non-null url: ``n_rows`` (all its rows) and ``stats`` {clean name: largest value}.
 
     Names are cleaned before the maximum, so ``a.b`` and ``a_b`` are one
-    statistic. Both aggregations combine map-side; a url's map is bounded by
+    statistic. NaN counts as missing. Both aggregations combine map-side; a url's map is bounded by
     the number of distinct statistic names.
     """
     per_name = (stats.where(F.col("url").isNotNull())
                 .groupBy("url", clean_stat_name().alias("name"))
-                .agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n")))
+                .agg(F.max(nan_to_null("value")).alias("value"), F.count(F.lit(1)).alias("n")))
     entry = F.when(F.col("value").isNotNull(), F.struct(F.col("name"), F.col("value")))
     return per_name.groupBy("url").agg(
         F.sum("n").alias("n_rows"),
