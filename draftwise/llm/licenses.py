@@ -6,6 +6,9 @@ below, in varied surroundings and with words left out, and from paragraphs of
 the corpus. The least probability at which a family is believed is set on
 held-out paragraphs, and a prediction counts only if the paragraph also shares
 most of its word pairs with a template of that family.
+
+A paragraph can name several licences. Once a family is found, its words are
+taken out and what remains is judged again.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwise.llm.linear import fit_softmax, softmax
-from draftwise.llm.samples import sample_rows
+from draftwise.llm.linear import fit_softmax
+from draftwise.llm.samples import sample_rows, text_window
 from draftwise.sources.tables import table_path
 
 # Common notices and telling clauses of each family, one to a line.
@@ -48,6 +51,10 @@ SPDX-License-Identifier: GPL-3.0-or-later""",
     "LGPL": """This library is licensed under the GNU Lesser General Public License, version 2.1.
 under the terms of the GNU Lesser General Public License as published by the Free Software Foundation
 SPDX-License-Identifier: LGPL-2.1-or-later""",
+    "AGPL": """This program is licensed under the GNU Affero General Public License, version 3.
+under the terms of the GNU Affero General Public License as published by the Free Software Foundation
+Licensed under the AGPL.
+SPDX-License-Identifier: AGPL-3.0-or-later""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 Licensed under the Mozilla Public License, version 2.0.
 SPDX-License-Identifier: MPL-2.0""",
@@ -85,6 +92,11 @@ def paragraphs(text: str | None) -> Iterator[tuple[int, str]]:
         yield line.start(), line[0]
 
 
+def belief(scores: np.ndarray) -> np.ndarray:
+    """How much likelier than "no licence" each family is, 0 to 1, whatever the other families are."""
+    return 1 / (1 + np.exp(np.clip(scores[:, -1:] - scores[:, :-1], -500, 500)))
+
+
 class LicenseModel(NamedTuple):
     """Features by word pair or triple, weights by feature (the last is constant) and class, and the least probability."""
 
@@ -94,11 +106,17 @@ class LicenseModel(NamedTuple):
 
 
 TEMPLATE_GRAMS = {family: [grams(line) for line in lines.split("\n")] for family, lines in TEMPLATES.items()}
+FAMILY_GRAMS = {family: set().union(*known) for family, known in TEMPLATE_GRAMS.items()}
+# What no other family says, such as the licence's name.
+OWN_GRAMS = {family: known.difference(*(other for name, other in FAMILY_GRAMS.items() if name != family)) for family, known in FAMILY_GRAMS.items()}
 
 
 def resembles(own: set[str], family: str) -> bool:
-    """Whether a paragraph shares half of the shorter side's word pairs and triples with a template, and three unless it has fewer."""
-    return any(len(own & known) >= max(min(3, len(known)), min(len(own), len(known)) / 2) for known in TEMPLATE_GRAMS[family])
+    """Whether a paragraph has words that only this family has, and is much like one of its templates.
+
+    It shares half of the shorter side's word pairs and triples with it, and three unless it has fewer.
+    """
+    return not own.isdisjoint(OWN_GRAMS[family]) and any(len(own & known) >= max(min(3, len(known)), min(len(own), len(known)) / 2) for known in TEMPLATE_GRAMS[family])
 
 
 def _rows(model_features: dict[str, int], found: list[set[str]]) -> np.ndarray:
@@ -125,21 +143,40 @@ def train_licenses(ordinary: list[str], seed: int = 7) -> LicenseModel:
     rows, labels = _rows(features, [own for own, _ in examples]), np.array([label for _, label in examples])
     half = len(rows) // 2
     weights = fit_softmax(rows[:half], np.eye(len(FAMILIES) + 1)[labels[:half]], penalty=1e-5, steps=2000)
-    held_out = softmax(rows[half:] @ weights)[:, :-1].max(axis=1)[labels[half:] == len(FAMILIES)]
+    held_out = belief(rows[half:] @ weights).max(axis=1)[labels[half:] == len(FAMILIES)]
     return LicenseModel(features, weights, max(0.5, np.quantile(held_out, 0.999) if len(held_out) else 0.5))
 
 
-def find_licenses(text: str | None, model: LicenseModel) -> list[tuple[int, int, str, float]]:
-    """``(start, end, family, probability)`` of each line that is a licence notice; null and empty texts have none."""
-    lines = [(start, line, own) for start, line in paragraphs(text) if (own := grams(line) & model.features.keys())]
-    if not lines:
-        return []
+def families(paragraph: set[str], model: LicenseModel) -> list[tuple[str, float]]:
+    """Every family that a paragraph, given by its word pairs and triples, is a notice of, the likeliest first."""
     found = []
-    chances = softmax(_rows(model.features, [own for _, _, own in lines]) @ model.weights)
-    for (start, line, _), chance in zip(lines, chances):
-        best = int(chance[:-1].argmax())
-        if chance[best] >= model.least and resembles(grams(line), FAMILIES[best]):
-            found.append((start, start + len(line), FAMILIES[best], float(chance[best])))
+    while own := paragraph & model.features.keys():
+        chance = belief(_rows(model.features, [own]) @ model.weights)[0]
+        likely = [i for i in chance.argsort()[::-1] if chance[i] >= model.least and resembles(paragraph, FAMILIES[i])]
+        if not likely:
+            break
+        found.append((FAMILIES[likely[0]], float(chance[likely[0]])))
+        paragraph = paragraph - FAMILY_GRAMS[FAMILIES[likely[0]]]
+    return found
+
+
+def find_licenses(text: str | None, model: LicenseModel) -> list[tuple[int, int, str, float]]:
+    """``(start, end, family, probability)`` of each licence that a line names; null and empty texts have none.
+
+    A notice may be wrapped, so a line that is none by itself is also read together with the next.
+    """
+    found, before = [], None
+    for start, line in paragraphs(text):
+        own = grams(line)
+        if not own & model.features.keys():
+            before = None
+            continue
+        named = families(own, model)
+        if not named and before:
+            start, line = before[0], text[before[0]:start + len(line)]
+            named = families(grams(line), model)
+        found += [(start, start + len(line), *notice) for notice in named]
+        before = None if named else (start, line)
     return found
 
 
@@ -152,11 +189,13 @@ def license_notices(text: Column, model: LicenseModel) -> Column:
     return notices(text)
 
 
-def corpus_paragraphs(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", texts: int = 1_000, longest: int = 20_000) -> list[str]:
-    """Paragraphs of at most ``texts`` documents of at most ``longest`` characters, chosen by a hash of the id."""
-    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
+def corpus_paragraphs(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", texts: int = 1_000, longest: int = 20_000,
+                      most: int = 5_000) -> list[str]:
+    """At most ``most`` paragraphs from all over ``texts`` documents, chosen at random, with up to ``longest`` characters of each."""
+    short = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), text_window(F.col(text_col), F.col(id_col), longest).alias("text"))
     chosen = sample_rows(short, "id", texts, among=docs.select(F.col(id_col).alias("id")))["text"]
-    return [line for text in chosen for _, line in list(paragraphs(text))[:5]]
+    lines = [line for text in chosen for _, line in paragraphs(text)]
+    return random.Random(7).sample(lines, min(most, len(lines)))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.linear import fit_softmax, softmax
-from draftwise.llm.samples import sample_rows
+from draftwise.llm.samples import sample_rows, text_window
 from draftwise.llm.text import word_runs
 from draftwise.sources.tables import table_path
 
@@ -31,11 +31,14 @@ SHAPE = bytes(97 if chr(b).islower() or b > 127 else 65 if chr(b).isupper() else
 RUN = re.compile(rb"([aA0])\1+")
 
 
+STRETCH = 1000
+
+
 class Traits(NamedTuple):
     """What the heuristics and the scorer know of a text."""
 
     words: int
-    different: int
+    different: int  # within each stretch of ``STRETCH`` words, so that long texts count like short ones
     repeats: int  # words equal to the one before
     pairs: int  # different pairs of neighbouring words
     commonest: int  # how often the commonest word occurs
@@ -44,13 +47,14 @@ class Traits(NamedTuple):
 
 def traits(text: str | None) -> Traits:
     """Counts over the whole text; null counts as empty."""
-    seen, pairs, shapes, repeats = Counter(), set(), Counter(), 0
+    seen, pairs, shapes, repeats, different = Counter(), set(), Counter(), 0, 0
     for words in word_runs((text or "").encode("utf-8", "surrogatepass")):
         shapes.update(RUN.sub(rb"\1", b" ".join(words).translate(SHAPE)).split())
         seen.update(words)
         pairs.update(zip(words, words[1:]))
         repeats += sum(map(eq, words, words[1:]))
-    return Traits(seen.total(), len(seen), repeats, len(pairs), max(seen.values(), default=0), shapes)
+        different += sum(len(set(words[start:start + STRETCH])) for start in range(0, len(words), STRETCH))
+    return Traits(seen.total(), different, repeats, len(pairs), max(seen.values(), default=0), shapes)
 
 
 def _share(found: Traits, kind) -> float:
@@ -66,7 +70,7 @@ def votes(found: Traits) -> str:
         (sum(n * len(s.translate(None, b"aA0")) for s, n in found.shapes.items()) / max(1, found.words), 0.3, 0.4),  # signs a word
         (_share(found, lambda s: s.translate(None, b"aA0.,;:!?()'\"-") != b""), 0.03, 0.15),  # signs that prose lacks
         (found.repeats / max(1, found.words), 0.02, 0.15),                                 # said twice
-        (1 - found.different / max(1, found.words) if 20 <= found.words <= 2000 else 0.75, 0.7, 0.85),  # few different words
+        (1 - found.different / max(1, found.words) if found.words >= 20 else 0.75, 0.7, 0.85),  # few different words
         (1 - found.pairs / max(1, found.words), 0.4, 0.6),                                 # few different pairs
         (found.commonest / max(1, found.words) if found.words >= 50 else 0.2, 0.15, 0.25),  # one word all over
         (1 - _share(found, lambda s: s[-1:] in b".,;:?" and s[:-1].isalpha()), 0.97, 0.995),  # no sentences
@@ -108,7 +112,7 @@ def quality(text: Column, weights: np.ndarray) -> Column:
 
 
 def train_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 4_000, longest: int = 50_000) -> np.ndarray:
-    """The scorer's weights. All documents vote; at most ``texts`` of at most ``longest`` characters train the scorer.
+    """The scorer's weights. All documents vote; at most ``texts`` of them train the scorer, each with up to ``longest`` characters.
 
     These are chosen by a hash of the id. Without documents all weights are 0, so every text scores 0.5.
     """
@@ -120,9 +124,9 @@ def train_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if patterns.empty:
         return np.zeros(FEATURES + 3)
     belief = dict(zip(patterns["votes"], agreement(list(patterns["votes"]), patterns["count"].to_numpy())))
-    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
+    short = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), text_window(F.col(text_col), F.col(id_col), longest).alias("text"))
     found = [traits(text) for text in sample_rows(short, "id", texts, among=docs.select(F.col(id_col).alias("id")))["text"]]
-    # A pattern can be rarer than the grouping saw only if texts change between the two reads; it then counts as undecided.
+    # Part of a long text may vote as no whole text does; it then counts as undecided.
     sound = np.array([belief.get(votes(f), 0.5) for f in found])
     if not found:
         return np.zeros(FEATURES + 3)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,9 @@ def sample_rows(table: DataFrame, id_col: str, most: int, among: DataFrame | Non
     chosen = ids.where(F.pmod(draw, F.lit(1 << 20)) < share * (1 << 20)).distinct().orderBy(draw, id_col).limit(most)
     found = table.join(F.broadcast(chosen), id_col, "left_semi").dropDuplicates([id_col]).toPandas()
     return found.sort_values(id_col, ignore_index=True)
+
+
+def text_window(text: Column, key: Column, longest: int) -> Column:
+    """A text of up to ``longest`` characters whole, and so many from a longer one, from a place that a hash of the key chooses."""
+    start = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - longest, F.lit(0)) + 1) + 1
+    return F.substring(text, start.cast("int"), F.lit(longest))

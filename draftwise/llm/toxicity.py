@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.linear import fit_softmax, softmax
-from draftwise.llm.samples import sample_rows
+from draftwise.llm.samples import sample_rows, text_window
 from draftwise.llm.text import word_runs
 from draftwise.sources.tables import table_path
 
@@ -142,13 +142,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3_000, longe
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Learns from at most ``texts`` texts of each kind, chosen by a hash of the
-    id, of at most ``longest`` characters. Null labels and texts are left out.
+    id, and from up to ``longest`` characters of each. Null labels and texts are left out.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     share = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     if not share or share == 1:
         return None
-    usable = docs.where(F.length("text").between(1, longest)).select("doc_id", "text")
+    usable = docs.where(F.length("text") > 0).select("doc_id", text_window(F.col("text"), F.col("doc_id"), longest).alias("text"))
     chosen = [list(sample_rows(usable, "doc_id", texts, among=known.where(kind))["text"]) for kind in ("toxic = 1", "toxic = 0")]
     return fit_toxicity(*chosen, share)
 

@@ -47,6 +47,32 @@ def test_licenses(spark):
     assert not missed
 
 
+def test_every_licence_of_a_text_is_found(spark):
+    pick = random.Random(9)
+    model = licenses.train_licenses([prose(pick, 30) for _ in range(500)])
+    mit, cc = "Released under the MIT License.", "This work is licensed under a Creative Commons Attribution 4.0 International License."
+    cases = {
+        "Licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache-2.0"},
+        f"{prose(pick, 80)} {mit} {prose(pick, 80)} {cc} {prose(pick, 80)}": {"MIT", "CC-BY"},
+        f"{mit}\n{prose(pick, 20)}\n{mit}\n{cc}": {"MIT", "CC-BY"},
+        "This program is licensed under the GNU Affero General Public License.": {"AGPL"},
+        "This work is licensed under a Creative\nCommons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA"},
+        "Licensed under the Bartle Community Licence, version 7.": set(),  # made up for the test
+    }
+    assert {text: {n[2] for n in licenses.find_licenses(text, model)} for text in cases} == cases
+    docs = spark.createDataFrame([(1, mit, "x"), (1, mit, "x"), (2, None, "y")], "doc_id int, text string, family string")
+    found = docs.select("*", licenses.license_notices(F.col("text"), model).alias("notices")).collect()
+    assert [[n.family for n in r.notices] for r in found] == [["MIT"], ["MIT"], []] and licenses.corpus_paragraphs(docs.limit(0)) == []
+    long = docs.where("doc_id = 2").withColumn("text", F.lit(f"{mit}\n" * 3000))
+    assert len(licenses.corpus_paragraphs(long)) > 500
+
+
+def test_variety_counts_alike_in_long_texts():
+    pick = random.Random(10)
+    dull = " ".join(pick.choices([f"w{i}" for i in range(60)], k=30_000))
+    assert quality.votes(quality.traits(dull))[6] == quality.votes(quality.traits(" ".join(dull.split()[:1000])))[6] == "-"
+
+
 def test_tokens_round_trip(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         coder = tokens.encoding(file.read())
