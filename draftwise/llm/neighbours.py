@@ -13,6 +13,8 @@ the sample. A query goes on beyond that until it has met enough vectors.
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from draftwise.llm.samples import sample_rows
 from draftwise.llm.vectors import stack, usable
 from draftwise.sources.tables import table_path
 
-# Rows of either side in one block of comparisons.
+# Vectors in one block of comparisons.
 BLOCK = 20_000
 
 
@@ -103,45 +105,75 @@ def visits(first: np.ndarray, second: np.ndarray, limit: float, held: np.ndarray
     return cells
 
 
-def nearest(index: MultiIndex, neighbours: int):
-    """Compares one block of queries with one block of vectors: the nearest of the visited cells for each query."""
-    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(rows):
-            rows = rows.sort_values("id")
-            ids, cells, vectors = rows["id"].to_numpy(), rows["second"].to_numpy(), stack(rows["vector"])
-            for start in range(0, len(queries), 256):
-                part = queries.iloc[start:start + 256]
-                asked = stack(part["vector"])
-                open_cells = np.zeros((len(part), len(index.halves[1])), bool)
-                for row, own in zip(open_cells, part["seconds"]):
-                    row[own] = True
-                away = squares(asked, vectors)
-                away[~open_cells[:, cells] | (part["query_id"].to_numpy()[:, None] == ids[None])] = np.inf
-                last = np.partition(away, min(neighbours, len(ids)) - 1, axis=1)[:, min(neighbours, len(ids)) - 1]
-                for query, vector, row, limit in zip(part["query_id"], asked, away, last):
-                    # Rounding of the fast distances must not decide ties, so those just beyond the last are measured again.
-                    near = np.flatnonzero((row <= limit + 1e-9 * (1 + limit)) & np.isfinite(row)) if np.isfinite(limit) else np.flatnonzero(np.isfinite(row))
-                    score = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
-                    best = np.lexsort((ids[near], score))[:neighbours]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
+class Block(NamedTuple):
+    """The vectors of one first half, or of a part of them, by ascending id."""
+
+    ids: np.ndarray
+    cells: np.ndarray
+    vectors: np.ndarray
+
+
+def load_block(rows: pd.DataFrame) -> Block:
+    rows = rows.sort_values("id")
+    return Block(rows["id"].to_numpy(), rows["second"].to_numpy(np.int64), stack(rows["vector"]))
+
+
+def nearest(block: Block, queries: pd.DataFrame, cells: int, neighbours: int) -> Iterator[pd.DataFrame]:
+    """The nearest vectors in the cells that each query visits."""
+    ids, vectors = block.ids, block.vectors
+    for start in range(0, len(queries), 256):
+        part = queries.iloc[start:start + 256]
+        asked = stack(part["vector"])
+        open_cells = np.zeros((len(part), cells), bool)
+        for row, own in zip(open_cells, part["seconds"]):
+            row[own] = True
+        away = squares(asked, vectors)
+        away[~open_cells[:, block.cells] | (part["id"].to_numpy()[:, None] == ids[None])] = np.inf
+        last = np.partition(away, min(neighbours, len(ids)) - 1, axis=1)[:, min(neighbours, len(ids)) - 1]
+        for query, vector, row, limit in zip(part["id"], asked, away, last):
+            # Rounding of the fast distances must not decide ties, so those just beyond the last are measured again.
+            near = np.flatnonzero((row <= limit + 1e-9 * (1 + limit)) & np.isfinite(row)) if np.isfinite(limit) else np.flatnonzero(np.isfinite(row))
+            score = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
+            best = np.lexsort((ids[near], score))[:neighbours]
+            yield pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": score[best]})
+
+
+def search_blocks(cells: int, neighbours: int):
+    """Answers queries as they stream in after the vectors of their block, so a task holds one block, and queries have no limit."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, held, block = None, [], None
+        for batch in batches:
+            found = []
+            for own, rows in batch.groupby(["first", "part"], sort=False):
+                if own != key:
+                    key, held, block = own, [], None
+                asks = rows["asks"].to_numpy(bool)
+                if not asks.all():
+                    held.append(rows[~asks])
+                if asks.any() and held:
+                    block = block or load_block(pd.concat(held))
+                    found += nearest(block, rows[asks], cells, neighbours)
+            if found:
+                yield pd.concat(found)
     return search
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", neighbours: int = 10,
-                       count: int = 32, sample: int = 10_000, recall: float = 0.97) -> DataFrame:
+                       count: int | None = None, sample: int = 10_000, recall: float = 0.97) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors of each query by Euclidean distance, itself left out.
 
     Ties go to the smaller id. Rows without id or usable vector take no part,
     nor do vectors of another length than most. The index is fitted on at most
-    ``sample`` vectors and holds all. A large cell is compared in blocks.
+    ``sample`` vectors, or 20 for each of its centroids, and holds all. It has
+    ``count`` centroids a half; by default so many that a cell has about 64
+    vectors, 32 at least and 1,024 at most.
     """
     def usable_rows(rows: DataFrame) -> DataFrame:
         return rows.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
 
     spark, rows, asked = vectors.sparkSession, usable_rows(vectors), usable_rows(queries)
-    known = sample_rows(rows, "id", sample)
+    count = count or min(1024, max(32, math.isqrt(rows.count() // 64)))
+    known = sample_rows(rows, "id", max(sample, 20 * count))
     if known.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = int(known["vector"].str.len().mode()[0])
@@ -173,18 +205,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
             found += [[{"first": i, "seconds": j} for i, j in visits(a, b, limit, held, neighbours + 1).items()] for a, b, limit in zip(first, second, limits)]
         return pd.Series(found, dtype=object)
 
-    # Blocks: by first half, further by a hash where a cell is large, and by a hash of the queries if these are many.
-    sizes = {first: int(count) // BLOCK + 1 for first, count in enumerate(held.sum(axis=1)) if count}
-    query_blocks = asked.count() // BLOCK + 1
+    # Blocks: by first half, further by a hash where many vectors share it. Vectors go to one block, queries to all that they visit.
+    sizes = {first: int(number) // BLOCK + 1 for first, number in enumerate(held.sum(axis=1)) if number}
     parts = F.element_at(F.create_map(*(F.lit(int(x)) for pair in sizes.items() for x in pair)), F.col("first"))
-    stored = placed.select("id", "vector", "first", "second", F.pmod(F.xxhash64("id"), parts).alias("part"),
-                           F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"))
-    sent = (asked.select(F.col("id").alias("query_id"), "vector", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("block"),
-                         F.inline(cells("id", "vector"))).where(F.col("first").isin(list(sizes)))
-            .select("*", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).alias("part")))
-    keys = ("first", "part", "block")
-    found = (sent.groupBy(*(F.col(k).cast("long") for k in keys)).cogroup(stored.groupBy(*(F.col(k).cast("long") for k in keys)))
-             .applyInPandas(nearest(index._replace(sample=None, ids=None), neighbours), "query_id long, vec_id long, score double"))
+    stored = placed.select("first", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), "id", "vector", "second",
+                           F.lit(None).cast("array<int>").alias("seconds"), F.lit(False).alias("asks"))
+    sent = (asked.select("id", "vector", F.inline(cells("id", "vector"))).where(F.col("first").isin(list(sizes)))
+            .select("first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "id", "vector",
+                    F.lit(None).cast("int").alias("second"), "seconds", F.lit(True).alias("asks")))
+    found = (stored.unionByName(sent).repartition("first", "part").sortWithinPartitions("first", "part", "asks")
+             .mapInPandas(search_blocks(len(index.halves[1]), neighbours), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))
