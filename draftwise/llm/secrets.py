@@ -31,8 +31,8 @@ CONTEXT = re.compile(r"""(?<![\w-])(?>[\w-]*?(?:passw(?:or)?d|passphrase|passcod
                      r"""[\w-]*+(?:\x20(?:access\x20)?key\b)?+["']?\s*+(?:=>|:=|[:=]|\bis\b)\s*+"""
                      r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`"""
                      r"""|["'`]?((?:[^\s"'`<,;]|["'`](?=\w)|<(?![/!]?[a-z][\w-]*+[^<>\n]{0,99}>)|[,;](?=[^\s"'`,;])(?!\s*\w+[=:]))++))""", re.I | re.A)
-# References to a value kept elsewhere, and numbers with grouped digits.
-NO_VALUE = re.compile(r"[$#%]?\{.*\}|\d{1,3}(?:,\d{3})+(?:\.\d+)?[.]?", re.S)
+# References to a value kept elsewhere, numbers with grouped digits, links without a user, and calls.
+NO_VALUE = re.compile(r"[$#%]?\{.*\}|\d{1,3}(?:,\d{3})+(?:\.\d+)?[.]?|[A-Za-z][\w+.-]*://[^@]*|(?:[A-Za-z_]\w*\.)*[A-Za-z_]\w*\([^()]*\)[;,.]*", re.S)
 # A text without any of these has no assignment and no credential value.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 # Seven or more random characters reach this; words with a year or a few signs do not.
@@ -57,9 +57,11 @@ KEYS = {key: (row, column) for row, line in enumerate(("1234567890", "qwertyuiop
 
 # Letters that often follow each letter (the first of a group) in ordinary words.
 FOLLOWERS = {group[0]: set(group[1:]) for group in """abcdgiklmnprstuvy baceilorsu cacehiklorstu dadeilorsu eacdefgilmnpqrstvwx faefiloru
-gaehilnorsu haeiot iabcdefglmnoprstvxz keis ladeilostuy mabeimopsu nacdefgiklnostuv oabcdfgiklmnoprstuvw paeiloprstuy qu
-racdefgiklmnoprstuy sacehiklopstuy tacehilmorstuy uabcegilmnoprst vaei waehinor xeipt yinps ze""".split()}
+gaehilnorsuy haeiorty iabcdefglmnoprstvxz keis ladeilostuy mabeimopsu nacdefgiklnostuv oabcdfgiklmnoprstuvw paehiloprstuy qu
+racdefgiklmnoprstuy sacehiklopstuy tacehilmorstuy uabcegilmnoprst vaei waehinor xeipt yacdeilmnoprst ze""".split()}
 LETTERS = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+# Letters of other scripts are taken for words: people seldom choose them at random.
+OTHER_SCRIPT = re.compile(r"[^\W\d_A-Za-z]{2,}")
 
 
 def _words(value: str) -> Iterator[tuple[int, int, float]]:
@@ -80,6 +82,8 @@ def _wordlike(value: str) -> Iterator[tuple[int, int, float]]:
                 if i - start >= 4:
                     yield found.start() + start, found.start() + i, 1.8 + 0.3 * (i - start)
                 start = i
+    for found in OTHER_SCRIPT.finditer(value):
+        yield found.start(), found.end(), 1.8 + 0.1 * len(found[0])
 
 
 def _dates(value: str) -> Iterator[tuple[int, int, float]]:
