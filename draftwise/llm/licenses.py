@@ -150,13 +150,14 @@ def train_licenses(ordinary: list[str], seed: int = 7) -> LicenseModel:
 def families(paragraph: set[str], model: LicenseModel) -> list[tuple[str, float]]:
     """Every family that a paragraph, given by its word pairs and triples, is a notice of, the likeliest first."""
     found = []
-    while own := paragraph & model.features.keys():
-        chance = belief(_rows(model.features, [own]) @ model.weights)[0]
-        likely = [i for i in chance.argsort()[::-1] if chance[i] >= model.least and resembles(paragraph, FAMILIES[i])]
-        if not likely:
+    # Few paragraphs resemble any template, so only these are scored.
+    while alike := [i for i, family in enumerate(FAMILIES) if resembles(paragraph, family)]:
+        chance = belief(_rows(model.features, [paragraph]) @ model.weights)[0]
+        best = max(alike, key=lambda i: chance[i])
+        if chance[best] < model.least:
             break
-        found.append((FAMILIES[likely[0]], float(chance[likely[0]])))
-        paragraph = paragraph - FAMILY_GRAMS[FAMILIES[likely[0]]]
+        found.append((FAMILIES[best], float(chance[best])))
+        paragraph = paragraph - FAMILY_GRAMS[FAMILIES[best]]
     return found
 
 
