@@ -40,8 +40,9 @@ def fit_group_fill(df: DataFrame, group: str, columns: Sequence[str]) -> DataFra
 def apply_group_fill(df: DataFrame, fills: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Replace nulls (and NaN) in ``columns`` by the group's fill value; observed values never change.
 
-    ``fills`` has one row per group, so the join is many-to-one; with the few
-    position groups it is broadcast by the adaptive planner.
+    ``fills`` has one row per group, so the join is many-to-one. Where the
+    groups are a fixed list, mark ``fills`` for broadcast: rows then stay where
+    they are and are never gathered by group.
     """
     joined = df.join(fills, on=group, how="left")
     return joined.select(*[F.coalesce(nan_to_null(c), F.col(f"{c}_fill")).alias(c) if c in columns else F.col(c)

@@ -30,7 +30,7 @@ def impute_combine_measurements(combines: DataFrame) -> DataFrame:
     """Missing measurements take the position group's mean minus one sample deviation."""
     base = combines.select("entry_id", "pos", position_group("pos").alias("position_group"),
                            *[nan_to_null(m).alias(m) for m in MEASUREMENTS])
-    fills = fit_group_fill(base, "position_group", MEASUREMENTS)
+    fills = F.broadcast(fit_group_fill(base, "position_group", MEASUREMENTS))  # the groups are a fixed list
     return apply_group_fill(base, fills, "position_group", MEASUREMENTS)
 
 

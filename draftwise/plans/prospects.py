@@ -291,7 +291,7 @@ def build_features(prospects: DataFrame) -> DataFrame:
             .withColumn("age", age_band("age"))
             .withColumn("position_group", position_group("pos"))
             .join(tiers, on="college", how="left"))
-    fills = fit_group_fill(base, "position_group", FEATURE_FILL_COLUMNS)
+    fills = F.broadcast(fit_group_fill(base, "position_group", FEATURE_FILL_COLUMNS))  # the groups are a fixed list
     filled = apply_group_fill(base, fills, "position_group", FEATURE_FILL_COLUMNS)
     required = [c for c in FEATURE_COLUMNS if c != "stats"]
     return filled.select(*FEATURE_COLUMNS).na.drop(how="any", subset=required)
