@@ -1,9 +1,9 @@
 """Toxicity by compression distance: toxic text compresses better with a dictionary of toxic text.
 
-There are two zstandard dictionaries: one is trained on ordinary text, the other
-holds all words that are significantly more common in toxic texts. Each window of a text is
-compressed with the ordinary dictionary alone and with both. What the toxic one
-saves, in bytes, is the evidence; a logistic calibration on other labelled
+Two zstandard dictionaries are trained: one on ordinary text, the other on
+toxic text, reduced to the words that are significantly more common there, since
+what both kinds share tells nothing. Each window of a text is compressed with
+the ordinary dictionary alone and with both. What the toxic one saves, in bytes, is the evidence; a logistic calibration on other labelled
 texts turns a text's largest and mean savings into a probability.
 """
 
@@ -102,6 +102,27 @@ def telling_words(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[byt
     return sorted((word for word in gain if gain[word] >= least), key=lambda word: (gain[word], word))
 
 
+def toxic_dictionary(toxic: Sequence[bytes], telling: Sequence[bytes]) -> bytes:
+    """A dictionary trained on the ``telling`` words of toxic texts, as they follow each other there.
+
+    The trainer prefers what is frequent. Words that it leaves out are trained
+    again by themselves, so rare insults get in beside a common slogan; what no
+    training takes up, such as a word on its own in few texts, is added as it is.
+    """
+    missing, content = set(telling), b""
+    while missing:
+        samples = [b" ".join([b"", *words, b""]) for text in toxic if (words := [w for w in text.split() if w in missing])]
+        try:
+            trained = zstandard.train_dictionary(256 + 18 * len(missing), samples, k=24, d=8).as_bytes()
+        except zstandard.ZstdError:  # too few samples to choose from
+            break
+        taken = {word for word in missing if b" " + word + b" " in trained}
+        if not taken:
+            break
+        missing, content = missing - taken, trained + content
+    return b" ".join([b"", *sorted(missing), b""]) + content
+
+
 def fit_toxicity(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: float) -> ToxicityModel | None:
     """A model from labelled texts: every other text trains the dictionaries, the rest the calibration.
 
@@ -116,7 +137,7 @@ def fit_toxicity(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: flo
         common = zstandard.train_dictionary(32_768, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to choose from: they are the dictionary
         common = b" ".join(samples)[:32_768]
-    contents = common, b" ".join([b"", *telling_words(toxic[::2], ordinary[::2]), b""])
+    contents = common, toxic_dictionary(toxic[::2], telling_words(toxic[::2], ordinary[::2]))
     found = np.array([(1.0, *evidence(text.decode("utf-8", "surrogatepass"), *contents)) for text in [*toxic[1::2], *ordinary[1::2]]])
     labels = np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])])
     weights = fit_softmax(found, np.stack([1 - labels, labels], axis=1), steps=3000)

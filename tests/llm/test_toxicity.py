@@ -2,9 +2,10 @@
 
 import random
 
+import zstandard
 from pyspark.sql import functions as F
 
-from draftwise.llm.toxicity import evidence, fit_toxicity, telling_words, toxicity, train_toxicity
+from draftwise.llm.toxicity import evidence, fit_toxicity, telling_words, toxic_dictionary, toxicity, train_toxicity
 
 SYLLABLES = "ba ke li mo nu ra se ti vo zu".split()
 
@@ -29,6 +30,16 @@ def test_rare_insults_stay_beside_a_slogan():
     toxic = [f"{text} {insults[i % 25]}" if i % 25 < 5 else f"down with vombria {text}" if i % 2 else text for i, text in enumerate(toxic)]
     found = telling_words([text.encode() for text in toxic], [text.encode() for text in texts("plain", 1200, 6)])
     assert set(found) == {word.encode() for word in [*insults, "down", "with", "vombria"]}
+    trained = toxic_dictionary([text.encode() for text in toxic], found)
+    # Trained dictionaries start with this number and name themselves.
+    start = trained.index((0xEC30A437).to_bytes(4, "little"))
+    assert zstandard.ZstdCompressionDict(trained[start:]).dict_id()
+    assert all(b" " + word + b" " in trained for word in found)
+
+
+def test_dictionary_of_few_texts_holds_their_words():
+    assert toxic_dictionary([b"you grobnik"], [b"grobnik"]) == b" grobnik "
+    assert toxic_dictionary([b"well"], []).strip() == b""
 
 
 def test_odd_texts_and_missing_labels(spark):
