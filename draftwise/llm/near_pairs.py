@@ -1,6 +1,9 @@
-"""Near pairs of binary codes on one machine: a vantage-point tree, and the groups that pairs form.
+"""Near pairs of binary codes by vantage-point trees, and the groups that pairs form.
 
-These helpers work on the codes of one bucket inside a Spark task.
+A vantage-point tree splits codes by their Hamming distance from one of them.
+``fit_tree`` grows a small one from a sample and ``tree_shards`` deals any
+number of codes to its leaves; ``tree_pairs`` splits one leaf's codes further
+and finds the near pairs among them.
 """
 
 from __future__ import annotations
@@ -11,38 +14,75 @@ import numpy as np
 
 # Points compared with each other directly instead of being split further.
 LEAF = 1024
+ALL_BITS = np.uint64(2**64 - 1)
 
 
-def tree_pairs(codes: np.ndarray, radius: int, leaf: int = LEAF) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def fit_tree(codes: np.ndarray, depth: int, draw: np.random.Generator) -> tuple | None:
+    """A tree of at most ``depth`` splits on the way to a leaf: ``(vantage, border, inner, outer)``, or None for a leaf."""
+    if not depth or not len(codes):
+        return None
+    vantage = draw.choice(codes)
+    away = np.bitwise_count(codes ^ vantage)
+    if not away.any():
+        return None
+    border = min(int(np.median(away)), int(away.max()) - 1)
+    inner = away <= border
+    return vantage, border, fit_tree(codes[inner], depth - 1, draw), fit_tree(codes[~inner], depth - 1, draw)
+
+
+def tree_shards(tree: tuple | None, codes: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The leaves of ``tree`` that ``codes`` belong to: a leaf's number (1 for the root, then 2n and 2n + 1) and its indices.
+
+    By the triangle inequality, codes at most ``reach`` bits apart are as far
+    from a vantage point, give or take ``reach``. So inner codes that near the
+    border go to the outer half as well, and each such pair shares a leaf.
+    """
+    todo = [(tree, np.arange(len(codes)), 1)]
+    while todo:
+        node, rows, number = todo.pop()
+        if node is None:
+            yield number, rows
+        elif len(rows):
+            vantage, border, inner, outer = node
+            away = np.bitwise_count(codes[rows] ^ vantage).astype(np.int16)
+            todo.append((inner, rows[away <= border], 2 * number))
+            todo.append((outer, rows[away > border - reach], 2 * number + 1))
+
+
+def tree_pairs(codes: np.ndarray, radius: int, part: np.uint64 = ALL_BITS, reach: int | None = None,
+               leaf: int = LEAF) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All index pairs ``(i, j), i < j`` whose 64-bit codes differ in at most ``radius`` bits, in batches.
 
     The points are split by their Hamming distance from a vantage point into
     an inner and an outer half. A query enters a half only if the triangle
-    inequality allows a point within ``radius`` there, so those near the
-    boundary enter both. Halves of at most ``leaf`` points, and points that
-    all lie equally far away, are compared directly.
+    inequality allows a near point there, so those near the boundary enter
+    both. Halves of at most ``leaf`` points, and equal points, are compared
+    directly. With ``part``, points are split by these bits alone, and only
+    pairs that differ in at most ``reach`` of them are sure to be found.
     """
     everything = np.arange(len(codes))
-    todo = [(everything, everything)]
+    todo = [(everything, everything, part, radius if reach is None else reach)]
     while todo:
-        points, queries = todo.pop()
+        points, queries, mask, slack = todo.pop()
         if not len(queries):
             continue
-        away = np.bitwise_count(codes[points] ^ codes[points[0]]).astype(np.int16)
-        border = np.median(away)
-        inner = away <= border
-        if inner.all():
-            inner = away < border
-        if len(points) <= leaf or not inner.any():
+        vantage = codes[points[len(points) // 2]]
+        away = np.bitwise_count((codes[points] ^ vantage) & mask).astype(np.int16)
+        if len(points) > leaf and not away.any() and mask != ALL_BITS:
+            todo.append((points, queries, ALL_BITS, radius))
+            continue
+        if len(points) <= leaf or not away.any():
             for own in np.array_split(queries, len(queries) * len(points) // (1 << 22) + 1):
                 near = np.bitwise_count(codes[own][:, None] ^ codes[points][None, :]) <= radius
                 q, p = np.nonzero(near & (own[:, None] < points[None, :]))
                 if len(q):
                     yield own[q], points[p]
             continue
-        asked = np.bitwise_count(codes[queries] ^ codes[points[0]]).astype(np.int16)
-        todo.append((points[inner], queries[asked <= away[inner].max() + radius]))
-        todo.append((points[~inner], queries[asked >= away[~inner].min() - radius]))
+        border = min(int(np.median(away)), int(away.max()) - 1)
+        inner = away <= border
+        asked = np.bitwise_count((codes[queries] ^ vantage) & mask).astype(np.int16)
+        todo.append((points[inner], queries[asked <= border + slack], mask, slack))
+        todo.append((points[~inner], queries[asked > border - slack], mask, slack))
 
 
 def group_roots(size: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

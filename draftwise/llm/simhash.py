@@ -4,23 +4,28 @@ Every document gets a 64-bit fingerprint of its word shingles. Documents with
 fingerprints at most ``max_distance`` bits apart are linked, and linked
 documents form groups, transitively.
 
-Two fingerprints that close agree completely in one of ``max_distance + 1``
-blocks of bits. Each block value is a bucket, and a fingerprint enters the
-bucket of each of its blocks, so no pair is missed. Inside a bucket a
-vantage-point tree finds the pairs. A bucket returns one link per fingerprint
-(to the first of its group there), never all pairs. Copies share a
-fingerprint and are searched once, however many there are.
+The fingerprints are dealt to shards by vantage-point trees: each split parts
+them by their Hamming distance from a vantage point, and those near the border
+go to both sides, so that no pair is lost. Distances of unrelated 64-bit codes
+all lie around 32, where borders of four bits would take in most codes. So the
+bits are cut into parts with a tree each: two near fingerprints differ in at
+most one bit of some part, and borders are one bit wide. A shard returns one
+link per fingerprint (to the first of its group there), never all pairs. Copies
+share a fingerprint and are searched once, however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwise.llm.near_pairs import group_roots, tree_pairs
+from draftwise.llm.near_pairs import fit_tree, group_roots, tree_pairs, tree_shards
+from draftwise.llm.samples import sample_rows
 from draftwise.llm.text import word_runs
 from draftwise.operators.components import edge_components
 from draftwise.session import checkpoint_root
@@ -52,39 +57,39 @@ def fingerprint_column(text: Column, width: int = 4, seed: int = 42) -> Column:
     return signed(text)
 
 
-def _bucket_links(max_distance: int):
-    """Per group of buckets: each code that has a near one, with the first code of its group in that bucket."""
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["block", "value", "code"], ignore_index=True)
-        codes = rows["code"].to_numpy().view(np.uint64)
-        starts = np.flatnonzero((rows[["block", "value"]].diff() != 0).any(axis=1))
-        left, right = [], []
-        for start, end in zip(starts, [*starts[1:], len(rows)]):
-            if end - start > 1:
-                own = codes[start:end]
-                roots = group_roots(len(own), tree_pairs(own, max_distance))
-                linked = np.flatnonzero(roots != np.arange(len(own)))
-                left.append(own[linked])
-                right.append(own[roots[linked]])
-        return pd.DataFrame({side: np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-                             for side, found in (("code", left), ("near", right))})
-    return search
-
-
-def near_codes(codes: DataFrame, column: str, max_distance: int = 4, tasks: int = 1024) -> DataFrame:
+def near_codes(codes: DataFrame, column: str, max_distance: int = 4, depth: int = 8, sample: int = 5000) -> DataFrame:
     """Links ``code, near`` that connect all codes of ``column`` at most ``max_distance`` bits apart, transitively.
 
-    ``tasks`` groups of buckets are searched side by side; each must fit in a
-    worker's memory at 24 bytes a code, so raise it with the number of
-    different codes (1024 serve about ten billion entries).
+    Each part of the bits has a tree of up to ``2 ** depth`` shards, fitted on at most
+    ``sample`` codes. A shard must fit in a worker's memory at 16 bytes a
+    code, so raise ``depth`` with the number of different codes (8 serve a billion).
+    Null codes link with nothing.
     """
-    edges = np.linspace(0, 64, max_distance + 2).astype(int)
-    blocks = F.array(*(F.struct(F.lit(i).alias("block"),
-                                F.shiftrightunsigned(F.col("code"), int(low)).bitwiseAND(F.lit((1 << int(high - low)) - 1)).alias("value"))
-                       for i, (low, high) in enumerate(zip(edges, edges[1:]))))
-    entries = codes.select(F.col(column).alias("code")).where("code is not null").distinct().select("code", F.inline(blocks))
-    return (entries.groupBy(F.pmod(F.xxhash64("block", "value"), F.lit(tasks)).alias("task"))
-            .applyInPandas(_bucket_links(max_distance), "code long, near long"))
+    count = max_distance // 2 + 1
+    reach = max_distance // count
+    edges = [64 * i // count for i in range(count + 1)]
+    parts = [np.uint64((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+    distinct = codes.select(F.col(column).alias("code")).where("code is not null").distinct()
+    known = sample_rows(distinct, "code", sample)["code"].to_numpy(np.int64).view(np.uint64)
+    draw = np.random.default_rng(4)
+    trees = [fit_tree(known & part, depth, draw) for part in parts]
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = batch["code"].to_numpy(np.int64)
+            for place, (part, tree) in enumerate(zip(parts, trees)):
+                dealt = list(tree_shards(tree, own.view(np.uint64) & part, reach))
+                yield pd.DataFrame({"part": place, "shard": np.repeat([number for number, _ in dealt], [len(rows) for _, rows in dealt]),
+                                    "code": own[np.concatenate([rows for _, rows in dealt])]})
+
+    def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        own = np.sort(rows["code"].to_numpy(np.int64))
+        roots = group_roots(len(own), tree_pairs(own.view(np.uint64), max_distance, parts[key[0]], reach))
+        linked = np.flatnonzero(roots != np.arange(len(own)))
+        return pd.DataFrame({"code": own[linked], "near": own[roots[linked]]})
+
+    return (distinct.mapInPandas(deal, "part int, shard int, code long")
+            .groupBy("part", "shard").applyInPandas(search, "code long, near long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, seed: int = 42,

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
-from draftwise.llm.near_pairs import group_roots, tree_pairs
-from draftwise.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from draftwise.llm.near_pairs import fit_tree, group_roots, tree_pairs, tree_shards
+from draftwise.llm.simhash import drop_near_duplicates, fingerprint, near_codes, near_duplicates
 
 
 @pytest.mark.parametrize("spread", [0, 3, 64])
@@ -20,6 +21,35 @@ def test_tree_finds_every_pair(spread):
     assert found == {(a, b) for a, b in zip(*np.nonzero(np.triu(near, 1)))}
 
 
+@pytest.mark.parametrize("depth", [0, 1, 6])
+def test_codes_near_in_a_part_share_a_shard(depth):
+    draw = np.random.default_rng(depth)
+    codes = draw.integers(0, 1 << 12, 1200, dtype=np.uint64)
+    tree = fit_tree(codes[:300], depth, draw)
+    together = np.zeros((len(codes),) * 2, bool)
+    shards = list(tree_shards(tree, codes, 1))
+    for _, rows in shards:
+        together[np.ix_(rows, rows)] = True
+    assert len(shards) > depth and together[np.bitwise_count(codes[:, None] ^ codes[None]) <= 1].all()
+    if depth == 6:
+        assert max(len(rows) for _, rows in shards) < 300
+
+
+@pytest.mark.parametrize(("max_distance", "depth"), [(0, 8), (1, 3), (4, 0), (4, 2), (4, 8), (7, 5)])
+def test_links_connect_what_is_near(spark, max_distance, depth):
+    draw = np.random.default_rng(depth)
+    # Unrelated codes, chains of codes a few bits apart, and many codes that share most bits.
+    chains = [np.bitwise_xor.accumulate(np.append(draw.integers(0, 2**64, 1, np.uint64), np.bitwise_or.reduce(
+        np.uint64(1) << draw.integers(0, 64, (30, 5), np.uint64), axis=1))) for _ in range(20)]
+    codes = np.unique(np.concatenate([draw.integers(0, 2**64, 800, np.uint64), *chains, draw.integers(0, 1 << 14, 600, np.uint64)]).view(np.int64))
+    near = np.bitwise_count(codes.view(np.uint64)[:, None] ^ codes.view(np.uint64)[None]) <= max_distance
+    want = group_roots(len(codes), [np.nonzero(near)])
+    table = spark.createDataFrame(pd.DataFrame({"code": np.repeat(codes, 2)})).repartition(3)
+    found = near_codes(table, "code", max_distance, depth, sample=500).toPandas()
+    places = [np.searchsorted(codes, found[side].to_numpy(np.int64)) for side in ("code", "near")]
+    assert (group_roots(len(codes), [tuple(places)]) == want).all()
+
+
 def test_group_roots():
     pairs = [(np.array([1, 2]), np.array([2, 5])), (np.array([4]), np.array([3])), (np.array([5]), np.array([0]))]
     assert group_roots(7, pairs).tolist() == [0, 0, 0, 3, 3, 0, 6]
