@@ -4,13 +4,16 @@ Iterative quantisation rotates the vectors so that their signs lose as little
 as possible; the signs are the code. Short vectors are rotated several ways, so
 that codes have 64 bits. Near vectors agree in most bits, hence in all bits but
 one of at least one of several chunks of the code. Vectors with the same label
-and such chunks meet in a bucket and are compared by the cosine of the original
-vectors. Copies of a vector are compared once, and a bucket returns one row per
+and such chunks meet in a bucket. First only ids and codes are sent there; the
+original vectors follow for those that meet a similar code, and are compared by
+cosine. Copies of a vector are compared once, and a bucket returns one row per
 vector, never its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,9 @@ from draftwise.session import checkpoint_root
 from draftwise.sources.tables import table_path
 
 CHUNK_BITS, CODE_BITS = 8, 64
+# Codes further apart than this are not compared by cosine. Unit vectors at cosine 0.98 differ in about 4 of 64 bits.
+MOST_BITS = 24
+BUCKET = ["kind", "place", "at"]
 
 
 def fit_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +82,34 @@ def chunks(vector: Column, codes: dict[int, tuple[np.ndarray, np.ndarray]]) -> C
     return coded(vector)
 
 
+def _buckets(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Each bucket of two or more: its place in the code, its rows by id, their codes' chunks, and which rows are at home there."""
+    for (_, place, at), bucket in rows.groupby(BUCKET, sort=False):
+        if len(bucket) > 1:
+            bucket = bucket.sort_values("id")
+            codes = bucket["code"].to_numpy(np.int64).astype(">i8").view(np.uint8).reshape(len(bucket), -1)
+            yield place, bucket, codes, codes[:, place] == at
+
+
+def _meet_first(codes: np.ndarray, own: np.ndarray, other: np.ndarray, place: int) -> np.ndarray:
+    """Whether the pairs of codes meet at no place before this one."""
+    return ~(np.bitwise_count(codes[own, :place] ^ codes[other, :place]) <= 1).any(axis=1)
+
+
+def _similar_codes(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that meet a similar code in their bucket, and meet it there first."""
+    found = [rows.iloc[:0]]
+    for place, bucket, codes, home in _buckets(rows):
+        whole, met, residents = codes.view(np.uint64).ravel(), np.zeros(len(bucket), bool), np.flatnonzero(home)
+        for asked in np.array_split(residents, len(residents) * len(bucket) // (1 << 21) + 1):
+            own, other = np.nonzero(np.bitwise_count(whole[asked][:, None] ^ whole) <= MOST_BITS)
+            own = asked[own]
+            first = (own != other) & _meet_first(codes, own, other, place)
+            met[own[first]] = met[other[first]] = True
+        found.append(bucket[met])
+    return pd.concat(found)
+
+
 def _bucket_search(least: float):
     """Per vector of a group of buckets: copies of others linked to it there for the first time, and its group's first id.
 
@@ -83,14 +117,11 @@ def _bucket_search(least: float):
     """
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for (_, place), bucket in rows.groupby(["bucket", "place"], sort=False):
-            if len(bucket) < 2:
-                continue
-            bucket = bucket.sort_values("id")
-            ids, copies, codes = bucket["id"].to_numpy(), bucket["copies"].to_numpy(), np.stack(bucket["code"].to_numpy())
+        for place, bucket, codes, home in _buckets(rows):
+            ids, copies = bucket["id"].to_numpy(), bucket["copies"].to_numpy()
             units = stack(bucket["vector"])
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            links, pairs, home = np.zeros(len(ids), np.int64), [], bucket["home"].to_numpy()
+            links, pairs = np.zeros(len(ids), np.int64), []
             residents = np.flatnonzero(home)
             for start in range(0, len(residents), 1024):
                 asked = residents[start:start + 1024]
@@ -99,7 +130,7 @@ def _bucket_search(least: float):
                 own, other = np.nonzero(near)
                 own = asked[own]
                 # Vectors that also meet at an earlier place are counted there.
-                first = ~(np.bitwise_count(codes[own, :place] ^ codes[other, :place]) <= 1).any(axis=1)
+                first = _meet_first(codes, own, other, place)
                 np.add.at(links, own[first], copies[other[first]])
                 guest = first & ~home[other]
                 np.add.at(links, other[guest], copies[own[guest]])
@@ -131,14 +162,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     known = sample_rows(distinct.select("id", "vector"), "id", sample)
     if known.empty:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    coded = distinct.withColumn("code", chunks(F.col("vector"), fit_codes(known["vector"])))
+    coded = distinct.select("id", F.xxhash64("label", F.size("vector")).alias("kind"), chunks(F.col("vector"), fit_codes(known["vector"])).alias("chunks"))
+    code = F.aggregate("chunks", F.lit(0).cast("long"), lambda high, low: F.shiftleft(high, CHUNK_BITS).bitwiseOR(low.cast("long")))
     # Each vector is also a guest where one more bit of its chunk is set, so of two chunks one bit apart one visits the other.
     visited = F.array_distinct(F.transform(F.sequence(F.lit(-1), F.lit(CHUNK_BITS - 1)), lambda bit: F.when(bit < 0, F.col("value")).otherwise(
         F.col("value").bitwiseOR(F.pow(F.lit(2), bit).cast("int")))))
-    entries = (coded.select("*", F.posexplode("code").alias("place", "value")).select("*", F.explode(visited).alias("at"))
-               .withColumns({"bucket": F.xxhash64("label", F.size("vector"), "place", "at"), "home": F.col("at") == F.col("value")}))
-    found = (entries.select("id", "copies", "vector", "code", "bucket", "place", "home", F.pmod("bucket", F.lit(tasks)).alias("task"))
-             .groupBy("task").applyInPandas(_bucket_search(least), "id long, links long, near long")).checkpoint()
+    entries = (coded.select("id", "kind", code.alias("code"), F.posexplode("chunks").alias("place", "value"))
+               .select("id", "kind", "code", "place", F.explode(visited).alias("at")))
+    task = F.pmod(F.xxhash64(*BUCKET), F.lit(tasks))
+    similar = entries.groupBy(task).applyInPandas(_similar_codes, entries.schema)
+    found = (similar.join(distinct.select("id", "copies", "vector"), "id")
+             .groupBy(task).applyInPandas(_bucket_search(least), "id long, links long, near long")).checkpoint()
     groups = edge_components(found, "id", "near")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     marked = (distinct.join(links, "id", "left").join(groups, "id", "left")
