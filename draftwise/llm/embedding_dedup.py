@@ -84,11 +84,13 @@ def chunks(vector: Column, codes: dict[int, tuple[np.ndarray, np.ndarray]]) -> C
 
 def _buckets(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray, np.ndarray]]:
     """Each bucket of two or more: its place in the code, its rows by id, their codes' chunks, and which rows are at home there."""
-    for (_, place, at), bucket in rows.groupby(BUCKET, sort=False):
-        if len(bucket) > 1:
-            bucket = bucket.sort_values("id")
-            codes = bucket["code"].to_numpy(np.int64).astype(">i8").view(np.uint8).reshape(len(bucket), -1)
-            yield place, bucket, codes, codes[:, place] == at
+    rows = rows.sort_values([*BUCKET, "id"], ignore_index=True)
+    keys, codes = rows[BUCKET].to_numpy(np.int64), rows["code"].to_numpy(np.int64).astype(">i8").view(np.uint8).reshape(len(rows), -1)
+    ends = np.flatnonzero(np.append((keys[1:] != keys[:-1]).any(axis=1), True)) + 1
+    starts = np.append(0, ends[:-1])
+    for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+        _, place, at = keys[start]
+        yield place, rows.iloc[start:end], codes[start:end], codes[start:end, place] == at
 
 
 def _meet_first(codes: np.ndarray, own: np.ndarray, other: np.ndarray, place: int) -> np.ndarray:
