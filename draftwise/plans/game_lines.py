@@ -8,6 +8,7 @@ late; these jobs resolve, check and summarise them.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,21 +46,36 @@ def game_stats_year_ingest(spark: SparkSession, data_dir: str, target: str | Non
 GAME_STATS_YEAR_INGEST_SQL = f"SELECT {', '.join(GAME_LINE_COLUMNS)} FROM game_stats"
 
 
+def dealt_by(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lines`` dealt out by ``keys`` to as many tasks as the session has shuffle partitions.
+
+    The number is given, since a game line is small when compressed and large in
+    memory: partitions joined by their compressed size wouldn't fit there.
+    """
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """One row per (player_code, game_code): each statistic's largest non-null value in the latest delivery.
+
+    With the latest delivery first, the running maximum at a key's first row
+    covers just the rows delivered at the same time.
+    """
+    latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("loaded_at"))
+    newest = [F.max(c).over(latest_first).alias(c) for c in [*STAT_COLUMNS, "year"]]
+    found = lines.select(*LINE_KEY, "loaded_at", *newest, F.row_number().over(latest_first).alias("_latest"))
+    return found.where(F.col("_latest") == 1).select(*GAME_LINE_COLUMNS)
+
+
 def resolve_current_lines(lines: DataFrame) -> DataFrame:
     """The latest delivered version of each (player_code, game_code) line.
 
-    First every delivery (key, loaded_at) is rolled up -- each statistic its
-    largest non-null value -- with a hash aggregation that combines copies in
-    the map tasks, so even a pile of identical copies never reaches one task
-    whole. Then the latest delivery per key is kept with a ``row_number() == 1``
-    filter, which Spark runs as a partial group limit before the shuffle.
-    Adding older deliveries in any order changes nothing, so the rule can be
-    applied to batches and then to their union.
+    Most lines come once, so combining them before the shuffle would only fill
+    the memory of the tasks that read them. They are shuffled once, then sorted
+    and combined in one pass. Adding older deliveries in any order changes
+    nothing, so the rule can be applied to batches and then to their union.
     """
-    per_delivery = lines.groupBy(*LINE_KEY, "loaded_at").agg(*[F.max(c).alias(c) for c in [*STAT_COLUMNS, "year"]])
-    latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("loaded_at"))
-    latest = per_delivery.withColumn("_latest", F.row_number().over(latest_first)).where(F.col("_latest") == 1)
-    return latest.select(*GAME_LINE_COLUMNS)
+    return latest_versions(dealt_by(lines, LINE_KEY))
 
 
 def game_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,8 @@ def test_a_replaced_file_starts_the_stream_anew(spark, odd, season_files, run, s
     run(spark, f"{source}/lines", root)
     spark.read.parquet(f"{odd}/game_stats.parquet").write.mode("overwrite").parquet(f"{source}/lines")
     assert_matches_sql(run(spark, f"{source}/lines", root), odd, sql)
+
+
+def test_line_versions_are_shuffled_once(spark, sf001):
+    plan = S.resolve_current_lines(spark.read.parquet(f"{sf001}/game_stats.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
