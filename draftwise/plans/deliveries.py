@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from draftwise.operators.fingerprint import chain, content_fingerprint
 from draftwise.operators.reshape import sum_exprs
 from draftwise.plans.careers import player_lines
-from draftwise.plans.game_lines import current_lines_sql, resolve_current_lines
+from draftwise.plans.game_lines import current_lines_sql, dealt_by, latest_versions
 from draftwise.session import workspace
 from draftwise.sources import store, tables
 from draftwise.sources.tables import FRACTIONAL_STATS, GAME_LINE_COLUMNS, STAT_COLUMNS
@@ -24,17 +24,27 @@ from draftwise.sources.tables import FRACTIONAL_STATS, GAME_LINE_COLUMNS, STAT_C
 TOTAL_COLUMNS = ["games", "last_season", *STAT_COLUMNS]
 
 
+def counted_totals(current: DataFrame) -> DataFrame:
+    """``games``, ``last_season`` and statistic sums per player, from the latest versions of their lines."""
+    return current.groupBy("player_code").agg(F.count(F.lit(1)).alias("games"), F.max("year").alias("last_season"),
+                                              *sum_exprs(STAT_COLUMNS, FRACTIONAL_STATS))
+
+
+def first_totals(current: DataFrame) -> DataFrame:
+    return counted_totals(current).select("player_code", F.lit("new").alias("change"), *TOTAL_COLUMNS)
+
+
 def updated_totals(before: DataFrame | None, delivered: DataFrame, lines: DataFrame) -> DataFrame:
     """Totals after a delivery: one row per player, with how they ``change`` the totals ``before`` it.
 
     ``delivered`` are the delivery's lines, ``lines`` those of all deliveries so far.
     """
-    players = delivered.select("player_code").distinct()
-    current = resolve_current_lines(lines.join(players, "player_code", "left_semi"))
-    counted = current.groupBy("player_code").agg(F.count(F.lit(1)).alias("games"), F.max("year").alias("last_season"),
-                                                 *sum_exprs(STAT_COLUMNS, FRACTIONAL_STATS))
     if before is None:
-        return counted.select("player_code", F.lit("new").alias("change"), *TOTAL_COLUMNS)
+        return first_totals(latest_versions(dealt_by(lines, ["player_code"])))
+    players = delivered.select("player_code").distinct()
+    # Dealt by player once, for the choice of lines, their versions and the sums. The players are few beside the lines.
+    theirs = dealt_by(lines, ["player_code"]).join(players.hint("shuffle_hash"), "player_code", "left_semi")
+    counted = counted_totals(latest_versions(theirs))
     change = (F.when(F.col("before").isNull(), "new").when(F.col("before") == F.struct(*TOTAL_COLUMNS), "same").otherwise("changed"))
     counted = counted.join(before.select("player_code", F.struct(*TOTAL_COLUMNS).alias("before")), "player_code", "left")
     others = before.join(players, "player_code", "left_anti").withColumn("change", F.lit("same"))
@@ -51,12 +61,13 @@ def refresh_totals(spark: SparkSession, deliveries: Sequence[DataFrame], state_r
     name, parts, totals = "", [], None
     for delivery in deliveries:
         name = chain(name, delivery.agg(content_fingerprint(GAME_LINE_COLUMNS)).first()[0])
-        delivered = store.made_once(spark, f"{state_root}/{name}/lines", lambda: resolve_current_lines(delivery))
+        delivered = store.made_once(spark, f"{state_root}/{name}/lines", lambda: latest_versions(dealt_by(delivery, ["player_code"])))
         parts.append(delivered)
         lines = parts[0]
         for part in parts[1:]:
             lines = lines.unionByName(part)
-        totals = store.made_once(spark, f"{state_root}/{name}/totals", lambda: updated_totals(totals, delivered, lines))
+        totals = store.made_once(spark, f"{state_root}/{name}/totals", lambda: (
+            first_totals(delivered) if totals is None else updated_totals(totals, delivered, lines)))
     return totals
 
 

@@ -46,3 +46,8 @@ def test_a_stop_between_lines_and_totals_changes_nothing(spark, lines, monkeypat
     assert first == spark_rows(D.refresh_totals(spark, [old, new], tempfile.mkdtemp(prefix="draftwise-whole-")))
     assert {row[1] for row in first} == {"new", "changed", "same"}
     assert first == spark_rows(D.refresh_totals(spark, [old, new], root))
+
+
+def test_lines_are_shuffled_once_for_versions_and_sums(lines):
+    plan = D.updated_totals(None, lines, lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
