@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draftwise.operators.reshape import first_row_by, sum_exprs
-from draftwise.plans.game_lines import DAY_MICROS, delivery_delay_micros, resolve_current_lines
+from draftwise.plans.game_lines import DAY_MICROS, LINE_KEY, dealt_by, delivery_delay_micros, resolve_current_lines
 from draftwise.session import workspace
 from draftwise.sources import store, tables
 from draftwise.sources.tables import FRACTIONAL_STATS, GAME_LINE_COLUMNS, STAT_COLUMNS
@@ -149,26 +149,45 @@ def stream_season_totals_late_cutoff(spark: SparkSession, data_dir: str, root: s
     return run_season_totals(spark, tables.table_path(data_dir, "game_stats"), root)
 
 
+def append_new_lines(target: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that appends the distinct lines of a micro-batch that ``target`` doesn't have yet.
+
+    A batch that comes again after a stop finds its lines stored and adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = store.committed_under(spark, f"{target}/batch=*/attempt=*")
+        if any(f"/batch={batch_id}/" in path for path in stored):
+            return
+        new = dealt_by(batch, LINE_KEY).distinct()
+        if stored:
+            # Copies are equal in loaded_at, too, so most of the table needn't be read.
+            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            near = F.col("loaded_at").between(first, last) | F.col("loaded_at").isNull()
+            new = new.subtract(spark.read.parquet(*stored).where(near).select(*new.columns))
+        store.write_new(new, f"{target}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+    return write
+
+
 def run_line_dedup(spark: SparkSession, source: str, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop repeated deliveries of identical lines; new distinct lines are appended to the clean table.
 
-    The file sink commits each micro-batch exactly once through its metadata
-    log. Deduplication state covers every distinct line seen (no watermark),
-    because identical copies may arrive at any distance from each other.
+    Identical copies may arrive at any distance from each other. So each
+    micro-batch is compared with the clean table itself, which can grow on disk,
+    and no state of all lines is held in memory.
     """
     state = continued_state(spark, source, root)
     checkpoint, target = f"{state}/checkpoint", f"{state}/table"
-    distinct = line_stream(spark, source, max_files_per_trigger).dropDuplicates()
-    query = (distinct.writeStream.outputMode("append").format("parquet").option("path", target)
+    query = (line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(append_new_lines(target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query, spark, source, state)
-    return spark.read.parquet(target).select(*GAME_LINE_COLUMNS)
+    return spark.read.parquet(*store.committed_under(spark, f"{target}/batch=*/attempt=*")).select(*GAME_LINE_COLUMNS)
 
 
 def stream_game_line_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream game lines into a clean table without repeated deliveries of identical lines."""
-    root = root or _state_root(spark, data_dir, "line_dedup")
+    root = root or _state_root(spark, data_dir, "distinct_lines")
     return run_line_dedup(spark, tables.table_path(data_dir, "game_stats"), root)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -76,3 +77,16 @@ def test_a_replaced_file_starts_the_stream_anew(spark, odd, season_files, run, s
 def test_line_versions_are_shuffled_once(spark, sf001):
     plan = S.resolve_current_lines(spark.read.parquet(f"{sf001}/game_stats.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_line_dedup_holds_no_state_and_a_repeated_batch_adds_nothing(spark, season_files):
+    source, root = tempfile.mkdtemp(prefix="draftwise-src-"), tempfile.mkdtemp(prefix="draftwise-stream-")
+    season_files[0].union(season_files[0]).write.parquet(f"{source}/part0")
+    stored = S.run_line_dedup(spark, f"{source}/part*/*.parquet", root)
+    assert stored.count() == season_files[0].distinct().count()
+    assert not glob.glob(f"{root}/state-*/checkpoint/state/*")
+    table = glob.glob(f"{root}/state-*/table")[0]
+    # A stop after the write and before the checkpoint brings batch 0 again; copies can also come in a later batch.
+    for batch in (0, 7):
+        S.append_new_lines(table)(season_files[0], batch)
+    assert spark.read.parquet(table).count() == stored.count()
